@@ -23,12 +23,13 @@ def entity_key(c: Column) -> Column:
     return F.upper(java_trim(c))
 
 
-def drop_redeliveries(messages: DataFrame, ignore: tuple[str, ...] = (DELIVERY_ID, INSERTED)) -> DataFrame:
+def drop_redeliveries(messages: DataFrame, ignore: tuple[str, ...] = (INSERTED, DELIVERY_ID)) -> DataFrame:
     """Collapse rows equal in every column but ``ignore`` to their earliest delivery.
 
-    NULL equals NULL and text compares exactly. The survivor is the earliest insert time, ties
-    broken by the smallest delivery id. A grouped ``min`` of a struct aggregates partially before
-    the shuffle, so a hot group costs one row per task, and the survivor is repeatable.
+    NULL equals NULL and text compares exactly. The survivor is the smallest ``ignore`` tuple, in
+    the given order: by default the earliest insert time, ties broken by the smallest delivery id.
+    A grouped ``min`` of a struct aggregates partially before the shuffle, so a hot group costs one
+    row per task, and the survivor is repeatable.
     """
     cols = [c for c in messages.columns if c not in ignore]
     if not ignore:

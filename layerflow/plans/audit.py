@@ -105,8 +105,9 @@ def stuck_runs(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_
     """Runs still RUNNING more than ``limit_hours`` before ``as_of``; repeats stay repeated."""
     rows = ledger(audit_log(spark, data_dir))
     as_of_ts = F.lit(as_of).cast("timestamp_ntz").cast("timestamp")
+    cutoff = F.lit(as_of - dt.timedelta(hours=limit_hours)).cast("timestamp_ntz").cast("timestamp")
     hours = millis_between(F.col("start_ts"), as_of_ts) / F.lit(3_600_000.0)
-    return rows.where((F.col("status") == "RUNNING") & (hours > limit_hours)).select(
+    return rows.where((F.col("status") == "RUNNING") & (F.col("start_ts") < cutoff)).select(
         "batch_id", "object_name", "layer", "start_ts", hours.alias("hours_open")
     )
 
@@ -167,3 +168,120 @@ def resume_pending_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         "object_name", "batch_id", resume.alias("resume_layer"), span.alias("resume_load_type"),
         F.col("statuses")[resume].alias("last_status"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the audit queries return, used by the tests.
+# ---------------------------------------------------------------------------------------------
+
+LEDGER_CTE = """
+ledger AS (
+  SELECT
+    NULLIF(audBatchId, '') AS batch_id,
+    audObjectName AS object_name,
+    audDataLayerName AS layer,
+    CASE audJobStatusCode
+      WHEN 'LOADED' THEN 'LOADED' WHEN 'Running' THEN 'RUNNING'
+      WHEN 'failed-Threshold No Met' THEN 'FAILED_THRESHOLD'
+      WHEN 'NOT LOADED-ERROR WRITING TO HIVE TABLE' THEN 'FAILED_WRITE'
+      WHEN 'failed-Error Ocuured while processing' THEN 'FAILED'
+      ELSE 'UNKNOWN' END AS status,
+    try_strptime(audJobStartTimeStamp, '%Y-%m-%d %H:%M:%S.%g') AS start_ts,
+    CASE WHEN audJobStatusCode = 'Running' THEN NULL
+         ELSE try_strptime(audJobEndTimestamp, '%Y-%m-%d %H:%M:%S.%g') END AS end_ts,
+    audSrcRowCount AS src_count, audTgtRowCount AS tgt_count, audErrorRecords AS err_count,
+    audCreatedBy AS created_by
+  FROM audit_log
+)"""
+
+AUDIT_LEDGER_SQL = f"""
+WITH {LEDGER_CTE}
+SELECT batch_id, object_name, layer, status, start_ts, end_ts,
+       CAST(epoch_ms(end_ts) - epoch_ms(start_ts) AS BIGINT) AS duration_ms,
+       src_count, tgt_count, err_count, created_by
+FROM ledger
+"""
+
+AUDIT_CURRENT_STATE_SQL = f"""
+WITH {LEDGER_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY batch_id, layer
+    ORDER BY start_ts DESC NULLS LAST, (status <> 'RUNNING') DESC, end_ts DESC NULLS LAST) AS rn
+  FROM ledger WHERE batch_id IS NOT NULL
+)
+SELECT batch_id, layer, object_name, status, start_ts, end_ts, src_count, tgt_count, err_count,
+       status = 'RUNNING' AS open
+FROM ranked WHERE rn = 1
+"""
+
+AUDIT_BATCH_ID_COLLISIONS_SQL = """
+SELECT audBatchId AS batch_id, audDataLayerName AS layer, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT audObjectName) AS BIGINT) AS objects,
+       list_sort(list_distinct(list(audJobStatusCode))) AS statuses
+FROM audit_log GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+LATEST_PER_LAYER_CTE = """
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id, layer ORDER BY start_ts DESC NULLS LAST) AS rn
+    FROM ledger WHERE batch_id IS NOT NULL) WHERE rn = 1
+)"""
+
+AUDIT_COUNT_RECONCILIATION_SQL = f"""
+WITH {LEDGER_CTE}, {LATEST_PER_LAYER_CTE},
+pairs(from_layer, to_layer) AS (VALUES ('raw_load', 'ref_load'), ('ref_load', 'enr_load'))
+SELECT f.batch_id, f.object_name, p.from_layer, p.to_layer, f.tgt_count AS handed, t.src_count AS received,
+       f.tgt_count = t.src_count AS balanced
+FROM pairs p
+JOIN latest f ON f.layer = p.from_layer AND f.status = 'LOADED'
+JOIN latest t ON t.layer = p.to_layer AND t.status = 'LOADED' AND t.batch_id = f.batch_id
+"""
+
+BATCH_TIMELINE_SQL = f"""
+WITH {LEDGER_CTE}, {LATEST_PER_LAYER_CTE},
+agg AS (
+  SELECT batch_id,
+         arg_min(object_name, start_ts) AS object_name,
+         list(layer ORDER BY start_ts, layer) AS layers,
+         arg_max(layer, start_ts) AS last_layer,
+         arg_max(status, start_ts) AS final_status,
+         min(start_ts) AS started,
+         max(end_ts) AS max_end
+  FROM latest GROUP BY batch_id
+)
+SELECT batch_id, object_name, layers, last_layer, final_status, started,
+       CASE WHEN final_status = 'RUNNING' THEN NULL ELSE max_end END AS ended,
+       CAST(epoch_ms(CASE WHEN final_status = 'RUNNING' THEN NULL ELSE max_end END) - epoch_ms(started) AS BIGINT) AS elapsed_ms
+FROM agg
+"""
+
+LAYER_DURATION_STATS_SQL = f"""
+WITH {LEDGER_CTE},
+d AS (SELECT object_name, layer, CAST(epoch_ms(end_ts) - epoch_ms(start_ts) AS BIGINT) AS ms, status FROM ledger)
+SELECT object_name, layer, CAST(count(*) AS BIGINT) AS runs,
+       quantile_cont(ms, 0.5) AS p50_ms, quantile_cont(ms, 0.95) AS p95_ms, max(ms) AS max_ms
+FROM d WHERE status <> 'RUNNING' AND ms >= 0 GROUP BY 1, 2
+"""
+
+OBJECT_SUCCESS_RATE_SQL = f"""
+WITH {LEDGER_CTE}
+SELECT object_name, CAST(date_trunc('week', start_ts) AS DATE) AS week,
+       CAST(count(*) AS BIGINT) AS runs,
+       CAST(count(*) FILTER (WHERE status = 'LOADED') AS BIGINT) AS loaded,
+       CAST(count(*) FILTER (WHERE status = 'FAILED_THRESHOLD') AS BIGINT) AS failed_threshold,
+       CAST(count(*) FILTER (WHERE status = 'FAILED_WRITE') AS BIGINT) AS failed_write,
+       CAST(count(*) FILTER (WHERE status = 'FAILED') AS BIGINT) AS failed_other,
+       CAST(count(*) FILTER (WHERE status = 'RUNNING') AS BIGINT) AS running,
+       count(*) FILTER (WHERE status = 'LOADED') / count(*) AS success_rate
+FROM ledger WHERE start_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+STUCK_RUNS_SQL = f"""
+WITH {LEDGER_CTE}
+SELECT batch_id, object_name, layer, start_ts,
+       (epoch_ms(TIMESTAMP '2026-07-01 00:00:00') - epoch_ms(start_ts)) / 3600000.0 AS hours_open
+FROM ledger
+WHERE status = 'RUNNING' AND start_ts < TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 6 HOUR
+"""

@@ -115,3 +115,41 @@ def table_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the catalog queries return, used by the tests.
+# ---------------------------------------------------------------------------------------------
+
+TABLE_ROW_COUNT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in TABLES_COUNTED
+)
+
+RULE_COVERAGE_SQL = """
+WITH m AS (
+  SELECT object_name, count(*) AS mapping_rows, count(DISTINCT tag_mapping) AS maps, any_value(tag_mapping) AS mp
+  FROM source_mappings GROUP BY 1
+),
+q AS (
+  SELECT obj_nm AS object_name, count(*) AS quality_rows,
+         sum(CASE WHEN date_fmt_columns IS NULL OR date_fmt_columns = '' THEN 0 ELSE len(string_split(date_fmt_columns, ',')) END) AS date_columns
+  FROM quality_rules GROUP BY 1
+),
+entries AS (SELECT obj_nm AS object_name, unnest(string_split(dq_checks, ',')) AS entry FROM quality_rules),
+cc AS (SELECT object_name, count(DISTINCT split_part(entry, '|', 1)) AS checked_columns FROM entries WHERE entry <> '' GROUP BY 1),
+d AS (
+  SELECT obj_nm AS object_name, count(*) AS derivation_rows,
+         sum(len(list_filter(string_split(dt_list, '#'), lambda e: trim(e) <> ''))) AS derivations
+  FROM derivation_rules GROUP BY 1
+)
+SELECT c.object_name,
+       CAST(coalesce(m.mapping_rows, 0) AS BIGINT) AS mapping_rows,
+       CAST(coalesce(q.quality_rows, 0) AS BIGINT) AS quality_rows,
+       CAST(coalesce(d.derivation_rows, 0) AS BIGINT) AS derivation_rows,
+       CAST(CASE WHEN m.maps = 1 THEN len(string_split(m.mp, ',')) END AS INTEGER) AS width,
+       CAST(coalesce(cc.checked_columns, 0) AS BIGINT) AS checked_columns,
+       CAST(coalesce(q.date_columns, 0) AS BIGINT) AS date_columns,
+       CAST(coalesce(d.derivations, 0) AS BIGINT) AS derivations
+FROM feed_config c LEFT JOIN m USING (object_name) LEFT JOIN q USING (object_name)
+LEFT JOIN cc USING (object_name) LEFT JOIN d USING (object_name)
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerflow.operators.audit import ledger, parse_audit_time
+from layerflow.plans.audit import LEDGER_CTE
+from layerflow.plans.sql_parts import business_date as business_date_sql
 from layerflow.operators.files import base_name, business_date, hours_between, line_stats
 from layerflow.sources.tables import audit_log, landing_files, landing_lines
 
@@ -181,3 +183,83 @@ def incremental_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     bd = business_date(F.col("file_path"), F.col(OBJECT))
     late = F.when(bd.isNotNull(), F.date_diff(F.to_date("wm"), bd) > 1)
     return new.select("file_path", OBJECT, "modification_time", late.alias("late"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the file-listing queries return, used by the tests.
+# ---------------------------------------------------------------------------------------------
+
+_BD = business_date_sql()
+
+DAILY_FEED_VOLUME_SQL = """
+WITH per_file AS (SELECT file_path, count(*) AS lines FROM landing_lines GROUP BY 1)
+SELECT f.object_name, CAST(f.modification_time AS DATE) AS day, CAST(count(*) AS BIGINT) AS files,
+       CAST(coalesce(sum(p.lines), 0) AS BIGINT) AS lines, CAST(sum(f.size_bytes) AS BIGINT) AS bytes
+FROM landing_files f LEFT JOIN per_file p USING (file_path) GROUP BY 1, 2
+"""
+
+MISSING_FEED_DAYS_SQL = f"""
+WITH d AS (SELECT DISTINCT object_name, {_BD} AS d FROM landing_files WHERE size_bytes > 0),
+present AS (SELECT * FROM d WHERE d IS NOT NULL),
+spans AS (SELECT object_name, min(d) AS lo, max(d) AS hi FROM present GROUP BY 1),
+days AS (SELECT object_name, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM spans)
+SELECT object_name, d AS missing_date FROM days
+EXCEPT SELECT object_name, d FROM present
+"""
+
+LATE_FILES_SQL = f"""
+WITH f AS (SELECT *, {_BD} AS business_date FROM landing_files)
+SELECT file_path, object_name, business_date,
+       (epoch_us(modification_time) - epoch_us(CAST(business_date AS TIMESTAMP))) / 3600000000.0 AS lag_hours,
+       (epoch_us(modification_time) - epoch_us(CAST(business_date AS TIMESTAMP))) / 3600000000.0 > 48 AS late
+FROM f WHERE business_date IS NOT NULL
+"""
+
+EMPTY_FILES_SQL = """
+SELECT file_path, object_name, size_bytes, starts_with(regexp_extract(file_path, '[^/]*$'), '_') AS marker
+FROM landing_files WHERE file_path NOT IN (SELECT file_path FROM landing_lines)
+"""
+
+FILE_SIZE_CHECK_SQL = """
+WITH s AS (SELECT file_path, CAST(sum(strlen(value) + 1) AS BIGINT) AS line_bytes FROM landing_lines GROUP BY 1)
+SELECT file_path, size_bytes, line_bytes, size_bytes = line_bytes AS matches FROM landing_files JOIN s USING (file_path)
+"""
+
+REDELIVERED_FILES_SQL = """
+WITH c AS (SELECT object_name, file_path, list(value ORDER BY line_no) AS content FROM landing_lines GROUP BY 1, 2),
+f AS (SELECT c.*, lf.modification_time FROM c JOIN landing_files lf USING (file_path)),
+o AS (
+  SELECT *, first_value(file_path) OVER w AS original_path, first_value(modification_time) OVER w AS orig_time
+  FROM f WINDOW w AS (PARTITION BY object_name, content ORDER BY modification_time, file_path)
+)
+SELECT file_path, object_name, original_path,
+       CAST(floor((epoch_us(modification_time) - epoch_us(orig_time)) / 1000000.0) AS BIGINT) AS delay_seconds
+FROM o WHERE file_path <> original_path
+"""
+
+INCREMENTAL_FILE_INTAKE_SQL = f"""
+WITH wm AS (
+  SELECT audObjectName AS object_name, max(try_strptime(audJobEndTimestamp, '%Y-%m-%d %H:%M:%S.%g')) AS wm
+  FROM audit_log WHERE audDataLayerName = 'raw_load' AND audJobStatusCode = 'LOADED' GROUP BY 1
+),
+f AS (SELECT lf.*, wm.wm, {business_date_sql('lf.file_path', 'lf.object_name')} AS bd FROM landing_files lf LEFT JOIN wm USING (object_name))
+SELECT file_path, object_name, modification_time,
+       CASE WHEN bd IS NULL THEN NULL ELSE date_diff('day', bd, CAST(wm AS DATE)) > 1 END AS late
+FROM f
+WHERE size_bytes > 0 AND NOT starts_with(regexp_extract(file_path, '[^/]*$'), '_')
+  AND (wm IS NULL OR modification_time > wm)
+"""
+
+SLA_BREACHES_SQL = f"""
+WITH {LEDGER_CTE},
+loads AS (SELECT object_name, start_ts, end_ts FROM ledger WHERE layer = 'raw_load' AND status = 'LOADED' AND start_ts IS NOT NULL),
+s AS (
+  SELECT f.file_path, f.object_name, f.modification_time,
+         (SELECT l.end_ts FROM loads l WHERE l.object_name = f.object_name AND l.start_ts >= f.modification_time
+          ORDER BY l.start_ts, l.end_ts NULLS FIRST LIMIT 1) AS served_at
+  FROM landing_files f WHERE f.size_bytes > 0
+)
+SELECT file_path, object_name, modification_time, served_at,
+       (epoch_us(served_at) - epoch_us(modification_time)) / 3600000000.0 AS wait_hours
+FROM s WHERE served_at IS NULL OR (epoch_us(served_at) - epoch_us(modification_time)) / 3600000000.0 > 6
+"""

@@ -16,6 +16,7 @@ from layerflow.operators.records import (
     structure,
     width_expr,
 )
+from layerflow.plans.sql_parts import STRUCTURED_CTES, jtrim, split_ctes
 from layerflow.sources.catalog import load_catalog
 from layerflow.sources.tables import landing_files, landing_lines
 
@@ -146,3 +147,106 @@ def load_raw_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     records = passing_records(s, feeds, mode="SEQ").select(OBJECT, "file_path", "line_no", "fields")
     ranks = file_ranks(landing_files(spark, data_dir)).select("file_path", "file_rank")
     return records.join(ranks, "file_path", "left").select(OBJECT, "file_path", "line_no", "fields", "file_rank")
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the landing queries return, used by the tests.
+# ---------------------------------------------------------------------------------------------
+
+FIELD_COUNT_HISTOGRAM_SQL = (
+    "WITH cfg AS (SELECT l.object_name, l.value, c.delimiter FROM landing_lines l JOIN feed_config c USING (object_name)),"
+    + split_ctes("cfg")
+    + """
+SELECT object_name, CAST(len(fields) AS INTEGER) AS field_count, CAST(count(*) AS BIGINT) AS lines
+FROM s_fields GROUP BY 1, 2
+"""
+)
+
+GATE_REPORT_PER_FILE_SQL = f"""
+WITH {STRUCTURED_CTES}
+SELECT object_name, file_path, CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE valid) AS BIGINT) AS valid,
+       CAST(count(*) - count(*) FILTER (WHERE valid) AS BIGINT) AS rejects,
+       CAST(floor(100.0 * count(*) FILTER (WHERE valid) / count(*)) AS INTEGER) AS valid_pct,
+       CAST(any_value(threshold_limit) AS INTEGER) AS threshold,
+       100 * count(*) FILTER (WHERE valid) >= any_value(threshold_limit) * count(*) AS passed
+FROM structured GROUP BY 1, 2
+"""
+
+REJECT_REASON_COUNTS_SQL = f"""
+WITH {STRUCTURED_CTES}
+SELECT object_name,
+       CASE WHEN {jtrim('value')} = '' THEN 'blank'
+            WHEN field_count > width THEN 'too_many_fields'
+            WHEN field_count < width THEN 'too_few_fields'
+            ELSE 'no_digit' END AS reason,
+       CAST(count(*) AS BIGINT) AS lines
+FROM structured WHERE NOT valid GROUP BY 1, 2
+"""
+
+HEADER_LINES_SQL = f"""
+WITH {STRUCTURED_CTES}
+SELECT object_name, file_path, line_no, line_no = 1 AS first, valid AS counted_as_data
+FROM structured
+WHERE lower(regexp_replace(value, '\\r$', '')) = lower(list_reduce(labels, lambda a, b: a || delimiter || b))
+"""
+
+TRAILER_COUNT_CHECK_SQL = f"""
+WITH {STRUCTURED_CTES},
+t AS (
+  SELECT object_name, file_path, line_no,
+         regexp_replace(value, '\\r$', '') AS text, 'TRAILER' || delimiter AS prefix, valid
+  FROM structured
+),
+tr AS (
+  SELECT object_name, file_path, line_no, TRY_CAST(substr(text, length(prefix) + 1) AS BIGINT) AS declared
+  FROM t WHERE starts_with(text, prefix) AND regexp_full_match(substr(text, length(prefix) + 1), '[0-9]+')
+),
+last_tr AS (SELECT object_name, file_path, arg_max(declared, line_no) AS declared FROM tr GROUP BY 1, 2),
+v AS (SELECT file_path, CAST(count(*) FILTER (WHERE valid) AS BIGINT) AS valid_lines FROM t GROUP BY 1)
+SELECT object_name, file_path, declared, valid_lines, declared = valid_lines AS matches
+FROM last_tr JOIN v USING (file_path)
+"""
+
+DUPLICATE_LINES_ACROSS_FILES_SQL = f"""
+WITH {STRUCTURED_CTES}
+SELECT object_name, value, CAST(count(*) AS BIGINT) AS occurrences, CAST(count(DISTINCT file_path) AS BIGINT) AS files
+FROM structured WHERE valid GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+LAYOUT_DRIFT_DAILY_SQL = f"""
+WITH {STRUCTURED_CTES}
+SELECT s.object_name, CAST(f.modification_time AS DATE) AS day, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE field_count <> width) AS BIGINT) AS off_width,
+       count(*) FILTER (WHERE field_count <> width) / count(*) AS drift_rate
+FROM structured s JOIN landing_files f USING (file_path)
+WHERE {jtrim('s.value')} <> ''
+GROUP BY 1, 2
+"""
+
+UNBALANCED_QUOTE_LINES_SQL = """
+SELECT object_name, file_path, line_no, CAST(length(value) - length(replace(value, '"', '')) AS INTEGER) AS quotes
+FROM landing_lines WHERE (length(value) - length(replace(value, '"', ''))) % 2 = 1
+"""
+
+LOAD_RAW_SQL = f"""
+WITH {STRUCTURED_CTES},
+units AS (
+  SELECT object_name FROM structured GROUP BY 1
+  HAVING count(*) > 0 AND 100 * count(*) FILTER (WHERE valid) >= any_value(threshold_limit) * count(*)
+)
+SELECT object_name, file_path, line_no, fields FROM structured JOIN units USING (object_name) WHERE valid
+"""
+
+LOAD_RAW_PER_FILE_SQL = f"""
+WITH {STRUCTURED_CTES},
+units AS (
+  SELECT file_path FROM structured GROUP BY 1
+  HAVING count(*) > 0 AND 100 * count(*) FILTER (WHERE valid) >= any_value(threshold_limit) * count(*)
+),
+ranks AS (
+  SELECT file_path, CAST(row_number() OVER (PARTITION BY object_name ORDER BY modification_time, file_path) AS INTEGER) AS file_rank
+  FROM landing_files
+)
+SELECT object_name, file_path, line_no, fields, file_rank
+FROM structured JOIN units USING (file_path) LEFT JOIN ranks USING (file_path) WHERE valid
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.text import java_trim
 from layerflow.operators.records import OBJECT, raw_records
+from layerflow.plans.sql_parts import MASTER_RECORDS_CTE, STRUCTURED_CTES
 from layerflow.sources.catalog import load_catalog
 from layerflow.sources.tables import landing_files, landing_lines
 
@@ -117,3 +118,44 @@ def enrich_with_master(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_path", "line_no", txns["acct_id"], "holder_name", "branch_cd", "status",
         versions["valid_from"].isNotNull().alias("matched"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the master-data queries return, used by the tests.
+# ---------------------------------------------------------------------------------------------
+
+KEYED_CONFLICTS_SQL = f"""
+WITH {STRUCTURED_CTES}, {MASTER_RECORDS_CTE}
+SELECT object_name, file_path, business_key, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(DISTINCT attributes) AS BIGINT) AS variants
+FROM master_recs GROUP BY 1, 2, 3 HAVING count(DISTINCT attributes) >= 2
+"""
+
+UPSERT_LATEST_RECORDS_SQL = f"""
+WITH {STRUCTURED_CTES}, {MASTER_RECORDS_CTE},
+r AS (
+  SELECT m.*, row_number() OVER (PARTITION BY m.object_name, m.business_key
+                                 ORDER BY f.modification_time DESC, m.file_path DESC, m.line_no DESC) AS rn
+  FROM master_recs m JOIN landing_files f USING (file_path)
+)
+SELECT object_name, business_key, file_path, line_no, fields FROM r WHERE rn = 1
+"""
+
+SCD2_RECORD_HISTORY_SQL = f"""
+WITH {STRUCTURED_CTES}, {MASTER_RECORDS_CTE},
+o AS (
+  SELECT m.*, f.modification_time,
+         lag(attributes) OVER (PARTITION BY m.object_name, m.business_key ORDER BY f.modification_time, m.file_path, m.line_no) AS prev
+  FROM master_recs m JOIN landing_files f USING (file_path)
+),
+starts AS (SELECT * FROM o WHERE prev IS NULL OR prev IS DISTINCT FROM attributes),
+v AS (
+  SELECT object_name, business_key,
+         CAST(row_number() OVER w AS INTEGER) AS version,
+         modification_time AS valid_from,
+         lead(modification_time) OVER w AS valid_to,
+         attributes
+  FROM starts WINDOW w AS (PARTITION BY object_name, business_key ORDER BY modification_time, file_path, line_no)
+)
+SELECT object_name, business_key, version, valid_from, valid_to, valid_to IS NULL AS is_current, attributes FROM v
+"""

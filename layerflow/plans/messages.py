@@ -19,6 +19,7 @@ from layerflow.operators.messages import (
     payload_fields,
     with_payload,
 )
+from layerflow.plans.sql_parts import jtrim
 from layerflow.sources.tables import fabric_messages
 
 
@@ -139,3 +140,58 @@ def message_lateness_stats(spark: SparkSession, data_dir: str, window_seconds: i
         F.count_if(F.col("lag") < 0).alias("skewed"),
         F.max("lag").alias("max_lag_seconds"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the message queries return, used by the tests.
+# ---------------------------------------------------------------------------------------------
+
+_CONTENT = "src_sys_cd, msg_type, entity_id, event_ts, seq_no, amount, currency, merged_into, payload"
+_KEY = "upper(" + jtrim("entity_id") + ")"
+
+DEDUP_ROWS_SQL = f"""
+SELECT intgtn_fbrc_msg_id, ins_gmt_ts, {_CONTENT} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_CONTENT} ORDER BY ins_gmt_ts, intgtn_fbrc_msg_id) AS rn
+  FROM fabric_messages) WHERE rn = 1
+"""
+
+DAILY_ENTITY_ACTIVITY_SQL = f"""
+WITH d AS (SELECT DISTINCT {_CONTENT} FROM fabric_messages)
+SELECT CAST(event_ts AS DATE) AS day, CAST(count(DISTINCT {_KEY}) AS BIGINT) AS entities,
+       CAST(count(*) FILTER (WHERE msg_type = 'CREATE') AS BIGINT) AS creates,
+       CAST(count(*) FILTER (WHERE msg_type = 'UPDATE') AS BIGINT) AS updates,
+       CAST(count(*) FILTER (WHERE msg_type = 'DELETE') AS BIGINT) AS deletes,
+       CAST(count(*) FILTER (WHERE msg_type = 'MERGE') AS BIGINT) AS merges
+FROM d WHERE event_ts IS NOT NULL GROUP BY 1
+"""
+
+ENTITY_VERSION_GAPS_SQL = f"""
+WITH v AS (SELECT DISTINCT {_KEY} AS e, seq_no FROM fabric_messages WHERE seq_no IS NOT NULL),
+s AS (SELECT e, max(seq_no) AS max_seq, CAST(count(*) FILTER (WHERE seq_no >= 1) AS BIGINT) AS present FROM v GROUP BY e),
+g AS (SELECT e, unnest(generate_series(1, max_seq)) AS seq_no FROM s WHERE max_seq >= 1),
+m AS (SELECT e, min(seq_no) AS first_missing FROM (SELECT * FROM g EXCEPT SELECT e, seq_no FROM v) GROUP BY e)
+SELECT s.e AS entity_id, max_seq, present, max_seq - present AS missing, first_missing
+FROM s JOIN m USING (e) WHERE max_seq - present > 0
+"""
+
+MESSAGE_LATENESS_STATS_SQL = """
+WITH m AS (
+  SELECT src_sys_cd, CAST(event_ts AS DATE) AS day, (epoch_us(ins_gmt_ts) - epoch_us(event_ts)) / 1000000.0 AS lag
+  FROM fabric_messages WHERE event_ts IS NOT NULL
+)
+SELECT src_sys_cd, day, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(*) FILTER (WHERE lag > 7200) AS BIGINT) AS late,
+       CAST(count(*) FILTER (WHERE lag < 0) AS BIGINT) AS skewed, max(lag) AS max_lag_seconds
+FROM m GROUP BY 1, 2
+"""
+
+LABEL_BY_LIMIT_SQL = f"""
+WITH t AS (SELECT intgtn_fbrc_msg_id, {jtrim('amount')} AS t FROM fabric_messages)
+SELECT intgtn_fbrc_msg_id,
+  CASE
+    WHEN regexp_full_match(t, '[+-]?NaN') THEN 'incorrect'
+    WHEN regexp_full_match(t, '[+-]?Infinity') THEN CASE WHEN starts_with(t, '-') THEN 'incorrect' ELSE 'correct' END
+    WHEN regexp_full_match(t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?') THEN
+      CASE WHEN CAST(regexp_replace(t, '[fFdD]$', '') AS DOUBLE) > 100 THEN 'correct' ELSE 'incorrect' END
+  END AS label
+FROM t
+"""

@@ -10,6 +10,7 @@ from layerflow.functions.dates import parse_whole
 from layerflow.functions.text import by_key, java_trim
 from layerflow.operators.quality import failures_expr
 from layerflow.operators.records import OBJECT, field_of, long_form, raw_records
+from layerflow.plans.sql_parts import RAW_COLUMNS_CTE, STRUCTURED_CTES, jtrim
 from layerflow.sources.catalog import Catalog, load_catalog
 from layerflow.sources.tables import landing_files, landing_lines
 
@@ -240,3 +241,46 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return referring.join(master_keys, ["master_object", "master_column", "key_value"], "left_anti").select(
         OBJECT, "column_name", "key_value", "records"
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the profiling queries return, used by the tests.
+# ---------------------------------------------------------------------------------------------
+
+COLUMN_PROFILE_SQL = f"""
+WITH {STRUCTURED_CTES}, {RAW_COLUMNS_CTE}
+SELECT object_name, column_name, position, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE {jtrim('value')} = '') AS BIGINT) AS blanks,
+       CAST(count(*) FILTER (WHERE lower({jtrim('value')}) IN ('null', 'nul', 'n/a')) AS BIGINT) AS null_words,
+       CAST(count(DISTINCT value) AS BIGINT) AS distinct_values,
+       CAST(min(length(value)) AS INTEGER) AS min_len, CAST(max(length(value)) AS INTEGER) AS max_len
+FROM raw_cols GROUP BY 1, 2, 3
+"""
+
+NULL_TOKEN_CENSUS_SQL = f"""
+WITH {STRUCTURED_CTES}, {RAW_COLUMNS_CTE},
+t AS (
+  SELECT object_name, column_name,
+         CASE WHEN value = '' THEN 'empty' WHEN {jtrim('value')} = '' THEN 'blank'
+              WHEN lower({jtrim('value')}) IN ('null', 'nul', 'n/a') THEN lower({jtrim('value')}) END AS token
+  FROM raw_cols
+)
+SELECT object_name, column_name, token, CAST(count(*) AS BIGINT) AS fields FROM t WHERE token IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+ORPHAN_REFERENCES_SQL = f"""
+WITH {STRUCTURED_CTES}, {RAW_COLUMNS_CTE},
+pairs(object_name, column_name, master_object, master_column) AS (
+  VALUES ('card_txn', 'acct_id', 'acct_master', 'acct_id'), ('payments', 'acct_id', 'acct_master', 'acct_id'),
+         ('claims', 'member_id', 'members', 'member_id'), ('returns', 'txn_id', 'card_txn', 'txn_id')
+),
+vals AS (SELECT object_name, column_name, {jtrim('value')} AS key_value FROM raw_cols WHERE {jtrim('value')} <> ''),
+referring AS (
+  SELECT p.object_name, p.column_name, p.master_object, p.master_column, v.key_value, count(*) AS records
+  FROM vals v JOIN pairs p USING (object_name, column_name) GROUP BY ALL
+)
+SELECT r.object_name, r.column_name, r.key_value, CAST(r.records AS BIGINT) AS records
+FROM referring r
+WHERE NOT EXISTS (
+  SELECT 1 FROM vals m WHERE m.object_name = r.master_object AND m.column_name = r.master_column AND m.key_value = r.key_value)
+"""
