@@ -195,3 +195,83 @@ SELECT intgtn_fbrc_msg_id,
   END AS label
 FROM t
 """
+
+
+def _merge_links(spark: SparkSession, data_dir: str, deduplicate: bool) -> DataFrame:
+    m = fabric_messages(spark, data_dir)
+    if deduplicate:
+        m = drop_redeliveries(m)
+    return m.where((F.col("msg_type") == "MERGE") & F.col("merged_into").isNotNull()).select(
+        entity_key(F.col("entity_id")).alias("src"), entity_key(F.col("merged_into")).alias("dst"),
+        "seq_no", "event_ts", "ins_gmt_ts",
+    )
+
+
+def merge_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of entities linked by any merge in either direction; cluster id is the smallest key."""
+    from layerflow.operators.graph import connected_components
+
+    links = _merge_links(spark, data_dir, deduplicate=False).select("src", "dst").distinct()
+    comps = connected_components(links)
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comps.join(sizes, "component").select(
+        F.col("vertex").alias("entity_id"), F.col("component").alias("cluster_id"), "cluster_size"
+    )
+
+
+def resolve_entity_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final surviving entity of each merged entity, following its latest merge link until none is left.
+
+    An entity's latest MERGE (by version, event time, insert time; NULLs lowest) defines its one
+    outgoing link; a walk that enters a cycle ends at the cycle's smallest key.
+    """
+    from layerflow.operators.graph import resolve_functional
+
+    links = _merge_links(spark, data_dir, deduplicate=True)
+    latest = links.groupBy("src").agg(F.max(F.struct("seq_no", "event_ts", "ins_gmt_ts", "dst")).alias("w")).select(
+        "src", F.col("w.dst").alias("dst")
+    )
+    resolved = resolve_functional(latest)
+    return resolved.select(F.col("node").alias("entity_id"), "survivor", "hops")
+
+
+def sink_partitioned_table(spark: SparkSession, data_dir: str, split_at: dt.datetime = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Write messages partitioned by event date in two loads; the second replaces only its partitions.
+
+    Load 1 (inserted before ``split_at``) creates the table; load 2 overwrites dynamically. The
+    table is returned as read back.
+    """
+    from layerflow.session import new_work_dir
+    from layerflow.sinks.writers import write_table
+
+    path = new_work_dir(spark, "sink_partitioned_table")
+    m = fabric_messages(spark, data_dir).select(DELIVERY_ID, "ins_gmt_ts", F.to_date("event_ts").alias("event_date"))
+    cut = F.lit(split_at).cast("timestamp_ntz")
+    write_table(m.where(F.col("ins_gmt_ts") < cut).drop("ins_gmt_ts"), path, overwrite=True, partition_by=["event_date"])
+    write_table(m.where(F.col("ins_gmt_ts") >= cut).drop("ins_gmt_ts"), path, overwrite=True, partition_by=["event_date"])
+    return spark.read.schema(f"{DELIVERY_ID} bigint, event_date date").parquet(path)
+
+
+MERGE_COMPONENTS_SQL = f"""
+WITH RECURSIVE links AS (
+  SELECT DISTINCT upper({jtrim('entity_id')}) AS a, upper({jtrim('merged_into')}) AS b
+  FROM fabric_messages WHERE msg_type = 'MERGE' AND merged_into IS NOT NULL
+),
+und AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reach(v, r) AS (
+  SELECT a, a FROM und
+  UNION SELECT reach.v, und.b FROM reach JOIN und ON reach.r = und.a
+),
+comp AS (SELECT v, min(r) AS cid FROM reach GROUP BY v)
+SELECT v AS entity_id, cid AS cluster_id, CAST(count(*) OVER (PARTITION BY cid) AS BIGINT) AS cluster_size FROM comp
+"""
+
+SINK_PARTITIONED_TABLE_SQL = """
+WITH m AS (SELECT intgtn_fbrc_msg_id, ins_gmt_ts, CAST(event_ts AS DATE) AS event_date FROM fabric_messages),
+l1 AS (SELECT * FROM m WHERE ins_gmt_ts < TIMESTAMP '2026-04-01 00:00:00'),
+l2 AS (SELECT * FROM m WHERE ins_gmt_ts >= TIMESTAMP '2026-04-01 00:00:00')
+SELECT intgtn_fbrc_msg_id, event_date FROM l2
+UNION ALL
+SELECT intgtn_fbrc_msg_id, event_date FROM l1
+WHERE NOT EXISTS (SELECT 1 FROM l2 WHERE l2.event_date IS NOT DISTINCT FROM l1.event_date)
+"""

@@ -29,9 +29,7 @@ def build_session(master: str | None = None, app_name: str = "layerflow", conf:
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for staged tables: the cluster's checkpoint folder, else its warehouse folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
@@ -40,3 +38,18 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the work root for one run of one job (never reused, never removed)."""
     return f"{work_root(spark)}/layerflow/{purpose}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` reliably and return a frame reading it back, for iterative jobs.
+
+    Uses the session's checkpoint folder when one is set; otherwise writes Parquet to a fresh
+    folder under the shared work root. Never a machine-local checkpoint, so lost executors only
+    cost a re-read.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = new_work_dir(spark, "iterations")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
