@@ -275,3 +275,85 @@ UNION ALL
 SELECT intgtn_fbrc_msg_id, event_date FROM l1
 WHERE NOT EXISTS (SELECT 1 FROM l2 WHERE l2.event_date IS NOT DISTINCT FROM l1.event_date)
 """
+
+
+PAYLOAD_FIELDS_SQL = (
+    ("name", "$.name", "string"),
+    ("segment", "$.segment", "string"),
+    ("country", "$.country", "string"),
+    ("score", "$.score", "number"),
+    ("tags", "$.tags", "array<string>"),
+    ("address_line1", "$.address.line1", "string"),
+    ("postcode", "$.address.postcode", "string"),
+)
+
+_JSON_CTE = """
+j AS (
+  SELECT *,
+         CASE WHEN payload IS NULL OR regexp_matches(payload, '[:\\[,]\\s*-?(NaN|Infinity)') THEN NULL
+              ELSE TRY_CAST(payload AS JSON) END AS js
+  FROM {source}
+)"""
+
+
+def _typed_sql(path: str, kind: str) -> str:
+    if kind == "string":
+        return f"CASE WHEN json_type(js, '{path}') = 'VARCHAR' THEN json_extract_string(js, '{path}') END"
+    if kind == "number":
+        return (f"CASE WHEN json_type(js, '{path}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+                f"THEN CAST(json_extract(js, '{path}') AS DOUBLE) END")
+    return f"CASE WHEN json_type(js, '{path}') = 'ARRAY' THEN json_extract_string(js, '{path}[*]') END"
+
+
+FLATTEN_MESSAGE_PAYLOAD_SQL = f"""
+WITH {_JSON_CTE.format(source='fabric_messages')}
+SELECT intgtn_fbrc_msg_id, coalesce(json_type(js) = 'OBJECT', false) AS ok,
+       {', '.join(f"CASE WHEN json_type(js) = 'OBJECT' THEN {_typed_sql(p, k)} END AS {n}" for n, p, k in PAYLOAD_FIELDS_SQL)}
+FROM j
+"""
+
+MALFORMED_PAYLOADS_SQL = f"""
+WITH {_JSON_CTE.format(source='fabric_messages')},
+r AS (
+  SELECT intgtn_fbrc_msg_id, src_sys_cd,
+         CASE WHEN payload IS NULL OR {jtrim('payload')} = '' THEN 'missing'
+              WHEN js IS NULL THEN 'invalid'
+              WHEN json_type(js) = 'NULL' THEN 'json_null'
+              WHEN json_type(js) <> 'OBJECT' THEN 'not_object' END AS reason
+  FROM j
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+
+def _ingest_sql(where: str) -> str:
+    return f"""
+WITH src AS (SELECT * FROM fabric_messages WHERE {where}),
+d AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY {_CONTENT} ORDER BY ins_gmt_ts, intgtn_fbrc_msg_id) AS rn FROM src)
+  WHERE rn = 1
+),
+{_JSON_CTE.format(source='d')},
+good AS (
+  SELECT *, upper({jtrim('entity_id')}) AS e FROM j
+  WHERE event_ts IS NOT NULL AND seq_no IS NOT NULL AND json_type(js) = 'OBJECT'
+),
+w AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY e ORDER BY seq_no DESC, event_ts DESC, ins_gmt_ts DESC,
+                                 intgtn_fbrc_msg_id DESC) AS rn2 FROM good)
+  WHERE rn2 = 1
+)
+SELECT e AS entity_id, seq_no, event_ts, msg_type,
+       {_typed_sql('$.name', 'string')} AS name, {_typed_sql('$.segment', 'string')} AS segment,
+       {_typed_sql('$.country', 'string')} AS country,
+       CASE WHEN regexp_full_match({jtrim('amount')}, '-?[0-9]+([.][0-9]+)?')
+            THEN CAST({jtrim('amount')} AS DECIMAL(18, 2)) END AS amount,
+       merged_into
+FROM w WHERE msg_type <> 'DELETE'
+"""
+
+
+INGEST_FABRIC_MESSAGES_SQL = _ingest_sql("true")
+ENTITY_SNAPSHOT_AS_OF_SQL = _ingest_sql("ins_gmt_ts <= TIMESTAMP '2026-04-01 00:00:00'")
