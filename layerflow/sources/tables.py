@@ -17,8 +17,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session has cores.
+
+    A large table stored as one row group is read by a single task, which would also run all the
+    row-level parsing. Tables with at least as many splits as cores are left untouched, so large
+    inputs pay no extra shuffle; filters and column pruning still reach the scan.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landing_lines")
+    return spread(read_table(spark, data_dir, "landing_lines"))
 
 
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +37,7 @@ def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fabric_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "fabric_messages")
+    return spread(read_table(spark, data_dir, "fabric_messages"))
 
 
 def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
