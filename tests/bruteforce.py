@@ -195,3 +195,47 @@ def amount(text):
         return None
     q = d.quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
     return q if abs(q) < decimal.Decimal("1e16") else None
+
+
+def raw_records(data_dir):
+    """Valid lines of every mapped feed without a gate, with the feed's parsed rules.
+
+    Returns (records, feeds): records are (object, file_path, line_no, {column: text}); feeds map a
+    feed to (columns, rules or None when its quality rows conflict).
+    """
+    con = duckdb.connect()
+    q = lambda sql: con.execute(sql.replace("T(", f"read_parquet('{data_dir}/").replace(")T", ".parquet')")).fetchall()
+    cfg = {r[0]: r[1] for r in q("SELECT object_name, delimiter FROM T(feed_config)T")}
+    maps, quality = {}, {}
+    for o, m in q("SELECT object_name, tag_mapping FROM T(source_mappings)T"):
+        maps.setdefault(o, set()).add(m)
+    for o, dq, dfc in q("SELECT obj_nm, dq_checks, date_fmt_columns FROM T(quality_rules)T"):
+        quality.setdefault(o, set()).add((dq, dfc))
+    feeds = {}
+    for o, delim in cfg.items():
+        if len(maps.get(o, ())) != 1:
+            continue
+        cols = [e.split("|")[1] for e in next(iter(maps[o])).split(",")]
+        rules = None
+        if len(quality.get(o, ())) <= 1:
+            rules = {}
+            for dq, _ in quality.get(o, ()):
+                for e in dq.split(","):
+                    col, checks = e.split("|")[0], e.split("|")[1].split(";")
+                    parsed = []
+                    for ch in checks:
+                        i = ch.rfind("=")
+                        name, arg = (ch[:i], ch[i + 1:]) if i > 0 else (ch, None)
+                        if name.upper() in MESSAGES:
+                            parsed.append((name.upper(), arg))
+                    rules[col] = parsed
+        feeds[o] = (delim, cols, rules)
+    recs = []
+    for o, path, no, value in q("SELECT object_name, file_path, line_no, value FROM T(landing_lines)T"):
+        if o not in feeds:
+            continue
+        delim, cols, _ = feeds[o]
+        fields = split(value, delim)
+        if len(fields) == len(cols) and re.search("[0-9]", value):
+            recs.append((o, path, no, dict(zip(cols, fields))))
+    return recs, feeds
