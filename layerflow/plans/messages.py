@@ -357,3 +357,15 @@ FROM w WHERE msg_type <> 'DELETE'
 
 INGEST_FABRIC_MESSAGES_SQL = _ingest_sql("true")
 ENTITY_SNAPSHOT_AS_OF_SQL = _ingest_sql("ins_gmt_ts <= TIMESTAMP '2026-04-01 00:00:00'")
+
+
+AMOUNT_BY_SEGMENT_DAILY_SQL = f"""
+WITH d AS (SELECT DISTINCT {_CONTENT} FROM fabric_messages),
+{_JSON_CTE.format(source='d')}
+SELECT CASE WHEN json_type(js) = 'OBJECT' THEN {_typed_sql('$.segment', 'string')} END AS segment,
+       currency, CAST(event_ts AS DATE) AS day, CAST(count(*) AS BIGINT) AS messages,
+       CAST(sum(CAST({jtrim('amount')} AS DECIMAL(38, 2))) AS DECIMAL(38, 2)) AS total
+FROM j
+WHERE event_ts IS NOT NULL AND regexp_full_match({jtrim('amount')}, '-?[0-9]+([.][0-9]+)?')
+GROUP BY 1, 2, 3
+"""

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from layerflow.plans.profiling import date_pattern_conformance, dq_error_summary
+from layerflow.plans.profiling import date_pattern_conformance, dq_error_rate_daily, dq_error_summary
 from layerflow.plans.refined import top_merchants_monthly
 from tests import bruteforce
 from tests.conftest import data_root
@@ -85,3 +85,23 @@ def test_top_merchants_monthly(spark):
             want[(month, merchant)] = (total, n, rank)
     got = {(r.month, r.merchant): (r.total, r.txns, r.rank) for r in top_merchants_monthly(spark, d).collect()}
     assert got == want
+
+
+def test_dq_error_rate_daily(spark, raw):
+    import duckdb
+
+    d, recs, feeds = raw
+    days = dict(duckdb.sql(f"SELECT file_path, CAST(modification_time AS DATE) FROM read_parquet('{d}/landing_files.parquet')").fetchall())
+    want = defaultdict(lambda: [0, 0])
+    for o, path, _, rec in recs:
+        rules = feeds[o][2]
+        if rules is None or path not in days:
+            continue
+        failed = any(
+            bruteforce.fails(name, arg, rec[col]) for col, checks in rules.items() if col in rec for name, arg in checks
+        )
+        row = want[(o, days[path])]
+        row[0] += 1
+        row[1] += failed
+    got = {(r.object_name, r.day): [r.records, r.error_records] for r in dq_error_rate_daily(spark, d).collect()}
+    assert got == dict(want)
