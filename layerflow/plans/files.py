@@ -102,7 +102,7 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_files(
-    spark: SparkSession, data_dir: str, bands: int = 32, rows_per_band: int = 4, min_similarity: float = 0.8
+    spark: SparkSession, data_dir: str, bands: int = 16, rows_per_band: int = 4, min_similarity: float = 0.8
 ) -> DataFrame:
     """Pairs of files of one feed whose distinct-line sets overlap (Jaccard), found without all-pairs.
 

@@ -70,18 +70,37 @@ def merge_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def scd2_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history: a new version whenever a key's attributes differ from its previous record."""
+    """Type-2 history: a new version whenever a key's attributes differ from its previous record.
+
+    Record-level ordering runs per (feed, key, file), so a key spread over many files is spread
+    over many tasks; only per-file summaries (one row per key and file: first and last attributes,
+    number of version starts) are ordered per key to stitch files together, number versions and
+    find each version's end.
+    """
+    k = [OBJECT, "business_key"]
     m = _with_file_time(master_records(spark, data_dir), landing_files(spark, data_dir))
-    order = Window.partitionBy(OBJECT, "business_key").orderBy("modification_time", "file_path", "line_no")
-    starts = m.withColumn("prev", F.lag("attributes").over(order)).where(
-        F.col("prev").isNull() | ~F.col("prev").eqNullSafe(F.col("attributes"))
-    )
-    versions = Window.partitionBy(OBJECT, "business_key").orderBy("modification_time", "file_path", "line_no")
-    return (
-        starts.withColumn("version", F.row_number().over(versions).cast("int"))
-        .withColumn("valid_from", F.col("modification_time"))
-        .withColumn("valid_to", F.lead("modification_time").over(versions))
-        .select(OBJECT, "business_key", "version", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "attributes")
+    in_file = Window.partitionBy(*k, "file_path").orderBy("line_no")
+    m = m.withColumn("prev_in_file", F.lag("attributes").over(in_file)).withColumn("pos", F.row_number().over(in_file))
+    files = m.groupBy(*k, "file_path", "modification_time").agg(F.max_by("attributes", "line_no").alias("last_attrs"))
+    by_file = Window.partitionBy(*k).orderBy("modification_time", "file_path")
+    files = files.withColumn("prev_file_last", F.lag("last_attrs").over(by_file))
+    m = m.join(files.select(*k, "file_path", "prev_file_last"), [*k, "file_path"])
+    previous = F.when(F.col("pos") == 1, F.col("prev_file_last")).otherwise(F.col("prev_in_file"))
+    starts = m.where(previous.isNull() | ~previous.eqNullSafe(F.col("attributes")))
+    starts = starts.withColumn("i", F.row_number().over(in_file)).withColumn("next_in_file", F.lead("line_no").over(in_file))
+    counts = starts.groupBy(*k, "file_path", "modification_time").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn(
+        "offset", F.coalesce(F.sum("n").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).withColumn("next_file_time", F.lead("modification_time").over(by_file))
+    out = starts.join(counts.select(*k, "file_path", "offset", "next_file_time"), [*k, "file_path"])
+    valid_to = F.when(F.col("next_in_file").isNotNull(), F.col("modification_time")).otherwise(F.col("next_file_time"))
+    return out.select(
+        *k,
+        (F.col("offset") + F.col("i")).cast("int").alias("version"),
+        F.col("modification_time").alias("valid_from"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+        "attributes",
     )
 
 
