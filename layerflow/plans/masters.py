@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.text import java_trim
 from layerflow.operators.records import OBJECT, raw_records
-from layerflow.plans.sql_parts import MASTER_RECORDS_CTE, STRUCTURED_CTES
+from layerflow.plans.sql_parts import MASTER_RECORDS_CTE, STRUCTURED_CTES, jtrim
 from layerflow.sources.catalog import load_catalog
 from layerflow.sources.tables import landing_files, landing_lines
 
@@ -160,21 +160,46 @@ r AS (
 SELECT object_name, business_key, file_path, line_no, fields FROM r WHERE rn = 1
 """
 
-SCD2_RECORD_HISTORY_SQL = f"""
-WITH {STRUCTURED_CTES}, {MASTER_RECORDS_CTE},
+SCD2_CTES = f"""{STRUCTURED_CTES}, {MASTER_RECORDS_CTE},
 o AS (
   SELECT m.*, f.modification_time,
          lag(attributes) OVER (PARTITION BY m.object_name, m.business_key ORDER BY f.modification_time, m.file_path, m.line_no) AS prev
   FROM master_recs m JOIN landing_files f USING (file_path)
 ),
 starts AS (SELECT * FROM o WHERE prev IS NULL OR prev IS DISTINCT FROM attributes),
-v AS (
+hist AS (
   SELECT object_name, business_key,
          CAST(row_number() OVER w AS INTEGER) AS version,
          modification_time AS valid_from,
          lead(modification_time) OVER w AS valid_to,
          attributes
   FROM starts WINDOW w AS (PARTITION BY object_name, business_key ORDER BY modification_time, file_path, line_no)
+)"""
+
+SCD2_RECORD_HISTORY_SQL = f"""
+WITH {SCD2_CTES}
+SELECT object_name, business_key, version, valid_from, valid_to, valid_to IS NULL AS is_current, attributes FROM hist
+"""
+
+ENRICH_WITH_MASTER_SQL = f"""
+WITH {SCD2_CTES},
+txn AS (
+  SELECT s.file_path, s.line_no, f.modification_time AS t,
+         {jtrim("s.fields[(SELECT list_position(columns, 'acct_id') FROM feeds WHERE object_name = 'card_txn')]")} AS acct_id
+  FROM structured s JOIN landing_files f USING (file_path)
+  WHERE s.valid AND s.object_name = 'card_txn'
+),
+pos AS (
+  SELECT list_position(columns, 'holder_name') - 1 AS holder_pos, list_position(columns, 'branch_cd') - 1 AS branch_pos,
+         list_position(columns, 'status') - 1 AS status_pos
+  FROM feeds WHERE object_name = 'acct_master'
 )
-SELECT object_name, business_key, version, valid_from, valid_to, valid_to IS NULL AS is_current, attributes FROM v
+SELECT txn.file_path, txn.line_no, txn.acct_id,
+       h.attributes[(SELECT holder_pos FROM pos)] AS holder_name,
+       h.attributes[(SELECT branch_pos FROM pos)] AS branch_cd,
+       h.attributes[(SELECT status_pos FROM pos)] AS status,
+       h.business_key IS NOT NULL AS matched
+FROM txn
+LEFT JOIN hist h ON h.object_name = 'acct_master' AND h.business_key = txn.acct_id
+  AND h.valid_from <= txn.t AND (h.valid_to IS NULL OR h.valid_to > txn.t)
 """
