@@ -99,11 +99,18 @@ def daily_entity_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_entities_daily(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct entities per event day (1% relative standard deviation)."""
+def approx_distinct_entities_daily(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Distinct entities per event day from a mergeable HLL sketch (about 0.8% standard error).
+
+    Small days stay in the sketch's exact coupon list; sketches merge during partial aggregation,
+    so the work per task is bounded by the sketch size.
+    """
     m = fabric_messages(spark, data_dir).where(F.col("event_ts").isNotNull())
     return m.groupBy(F.to_date("event_ts").alias("day")).agg(
-        F.approx_count_distinct(entity_key(F.col("entity_id")), rsd).alias("entities_est")
+        # The sketch skips empty strings; a fixed prefix keeps an empty key countable.
+        F.hll_sketch_estimate(
+            F.hll_sketch_agg(F.concat(F.lit("k"), entity_key(F.col("entity_id"))), lg_config_k)
+        ).alias("entities_est")
     )
 
 

@@ -37,10 +37,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_column_cardinality(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct-value estimate per feed column (1% relative standard deviation)."""
+def approx_column_cardinality(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Distinct-value estimate per feed column from a mergeable HLL sketch (about 0.8% standard error)."""
     cols = _columns(spark, data_dir)
-    return cols.groupBy(OBJECT, "column_name").agg(F.approx_count_distinct("value", rsd).alias("distinct_est"))
+    # The sketch skips empty strings; a fixed prefix keeps '' countable and values distinct.
+    tagged = F.concat(F.lit("v"), F.col("value"))
+    return cols.groupBy(OBJECT, "column_name").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_config_k)).alias("distinct_est")
+    )
 
 
 def approx_field_length_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
