@@ -105,3 +105,41 @@ def test_dq_error_rate_daily(spark, raw):
         row[1] += failed
     got = {(r.object_name, r.day): [r.records, r.error_records] for r in dq_error_rate_daily(spark, d).collect()}
     assert got == dict(want)
+
+
+def test_infer_column_types(spark, raw):
+    import re
+
+    from layerflow.plans.profiling import infer_column_types
+
+    d, recs, feeds = raw
+    values = defaultdict(list)
+    for o, _, _, rec in recs:
+        for col, v in rec.items():
+            t = bruteforce.jtrim(v)
+            if t != "" and t.lower() not in ("null", "nul", "n/a"):
+                values[(o, col)].append(t)
+    want = {}
+    for o, (_, cols, rules) in feeds.items():
+        if not any(r[0] == o for r in recs):
+            continue
+        dates = {c: [a for n, a in checks if n == "DATE"][-1] for c, checks in (rules or {}).items()
+                 if any(n == "DATE" for n, _ in checks)}
+        for col in cols:
+            vs = values.get((o, col), [])
+            is_big = [bool(re.fullmatch(r"-?[0-9]+", v)) and -(2**63) <= int(v) < 2**63 for v in vs]
+            is_dec = [bool(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", v)) for v in vs]
+            is_ts = [col in dates and bruteforce.whole(v, dates[col]) is not None for v in vs]
+            if not vs:
+                kind, bad = "string", 0
+            elif all(is_big):
+                kind, bad = "bigint", 0
+            elif all(is_dec):
+                kind, bad = "decimal", is_big.count(False)
+            elif col in dates and all(is_ts):
+                kind, bad = "timestamp", is_dec.count(False)
+            else:
+                kind, bad = "string", (is_ts.count(False) if col in dates else is_dec.count(False))
+            want[(o, col)] = (kind, len(vs), bad)
+    got = {(r.object_name, r.column_name): (r.inferred, r.values, r.nonconforming) for r in infer_column_types(spark, d).collect()}
+    assert got == want
