@@ -24,13 +24,30 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.parquet(path)
 
 
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` (local, HDFS or object store) and the path object."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when it does not exist)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's output to its own folder; a replayed batch overwrites it (exactly once)."""
     df.write.mode("overwrite").parquet(f"{root}/microbatch={batch_id}")
@@ -38,15 +55,10 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All micro-batch outputs with their ``microbatch`` number; empty when nothing was written yet."""
-    import os
-
     full = schema + ", microbatch bigint"
-    try:
-        return spark.read.schema(full).parquet(root)
-    except Exception:
-        if root.startswith("/") and not os.path.exists(root):
-            return spark.createDataFrame([], full)
-        raise
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(root)
 
 
 def run_to_end(writer, checkpoint: str):

@@ -23,7 +23,15 @@ from layerflow.operators.messages import (
     with_payload,
 )
 from layerflow.session import new_work_dir
-from layerflow.streaming.common import latest_per_key, read_batches, run_to_end, table_stream, write_batch
+from layerflow.streaming.common import (
+    child_dirs,
+    latest_per_key,
+    path_exists,
+    read_batches,
+    run_to_end,
+    table_stream,
+    write_batch,
+)
 
 MESSAGE_SCHEMA = (
     "intgtn_fbrc_msg_id bigint, ins_gmt_ts timestamp_ntz, src_sys_cd string, msg_type string, entity_id string, "
@@ -144,13 +152,11 @@ def upsert_entities(batch: DataFrame, table_root: str, quarantine_root: str, bat
 
 
 def _latest_version(spark: SparkSession, table_root: str, before: int):
-    import glob
-    import os
-
-    if not table_root.startswith("/"):
-        return None
+    """The newest complete table version written by an earlier micro-batch, or None."""
     versions = sorted(
-        int(p.rsplit("=", 1)[1]) for p in glob.glob(f"{table_root}/version=*") if os.path.exists(f"{p}/_SUCCESS")
+        int(name.split("=", 1)[1])
+        for name in child_dirs(spark, table_root)
+        if name.startswith("version=") and path_exists(spark, f"{table_root}/{name}/_SUCCESS")
     )
     versions = [v for v in versions if v < before]
     if not versions:
