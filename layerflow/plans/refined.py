@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from layerflow.functions.dates import NORMAL_FORM
 from layerflow.functions.numbers import to_decimal
-from layerflow.functions.text import java_trim
+from layerflow.functions.text import by_key, java_trim
 from layerflow.operators.quality import annotate, names_expr, normalized_fields
 from layerflow.operators.records import OBJECT, passing_records, structure
 from layerflow.sources.catalog import Catalog, FeedSpec, load_catalog
@@ -65,9 +65,11 @@ AMOUNT_COLUMNS = {
 }
 
 
-def _clean_values(spark: SparkSession, data_dir: str, wanted: dict[str, tuple[str, str]]) -> DataFrame:
+def _clean_values(
+    spark: SparkSession, data_dir: str, wanted: dict[str, tuple[str, str]], catalog: Catalog | None = None
+) -> DataFrame:
     """Clean refined rows of the wanted feeds with their amount and normalised date texts."""
-    catalog = load_catalog(spark, data_dir)
+    catalog = catalog or load_catalog(spark, data_dir)
     feeds = [f for f in catalog.checked() if f.name in wanted]
     frame = refined_frame(landing_lines(spark, data_dir), feeds).where("is_clean")
     amount_branches, date_branches = {}, {}
@@ -76,8 +78,6 @@ def _clean_values(spark: SparkSession, data_dir: str, wanted: dict[str, tuple[st
         amount_col, date_col = wanted[f.name]
         amount_branches[f.name] = F.get(F.col("values"), cols.index(amount_col)) if amount_col in cols else F.lit(None)
         date_branches[f.name] = F.get(F.col("values"), cols.index(date_col)) if date_col in cols else F.lit(None)
-    from layerflow.functions.text import by_key
-
     return frame.select(
         OBJECT,
         "file_path",
@@ -110,7 +110,7 @@ def top_merchants_monthly(spark: SparkSession, data_dir: str, top: int = 5) -> D
     catalog = load_catalog(spark, data_dir)
     feed = catalog["card_txn"]
     cols = [c for c in feed.columns if c in set(feed.refined_columns or feed.columns)]
-    rows = _clean_values(spark, data_dir, wanted).select(
+    rows = _clean_values(spark, data_dir, wanted, catalog).select(
         F.trunc(F.col("record_ts"), "month").alias("month"),
         java_trim(F.get(F.col("values"), cols.index("merchant"))).alias("merchant"),
         to_decimal(F.col("amount_text")).alias("amount"),
