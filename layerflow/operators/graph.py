@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from layerflow.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each vertex of an undirected edge list (src, dst) with the smallest vertex of its component.
 
     Each round lets every vertex take the smallest label among its neighbours, then jumps labels
     (a vertex takes its label's label), which halves long chains. Minimum aggregations combine
-    partially before the shuffle, so a vertex with many links is no single-task bottleneck.
+    partially before the shuffle, so a vertex with many links is no single-task bottleneck. Rounds go
+    on until no label changes.
     Returns (vertex, component).
     """
     und = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
@@ -24,7 +25,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     und = cut_lineage(und)
     labels = cut_lineage(und.select(F.col("a").alias("v")).union(edges.select(F.col("src").alias("v")))
                          .union(edges.select(F.col("dst").alias("v"))).distinct().withColumn("label", F.col("v")))
-    for _ in range(max_rounds):
+    while True:
         offered = und.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b").select(
             F.col("a").alias("v"), F.col("nl").alias("label")
         )
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         jumped = cut_lineage(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
-        if changed == 0:
+        if not changed:
             break
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
 
