@@ -30,7 +30,10 @@ BLOCK_IDS = 4096
 ROW_IDS = 4_000_000
 END_ID = 2
 SCALE = 12
-REFRESH = 64
+REFRESH = 256
+# Predictions that a block remembers for either order.
+SLOT_BITS = 11
+SLOTS = (1 << SLOT_BITS) - 1
 FILE_SCHEMA = "part int, row int, keys array<bigint>, sizes array<bigint>, payload binary"
 
 
@@ -91,72 +94,87 @@ class Decoder(Encoder):
 
 
 class Frequencies:
-    """Running frequencies of 256 symbols per lane and context, brought up to date every few ids."""
+    """Running frequencies of 256 symbols per lane and context, brought up to date now and then."""
 
     def __init__(self, lanes: int, contexts: int):
-        self.counts = np.ones((lanes, contexts, 256), "i4")
-        self.starts = np.zeros((lanes, contexts, 257), "i4")
+        self.contexts = contexts
+        self.counts = np.ones((lanes * contexts, 256), "f4")
+        self.starts = np.zeros((lanes * contexts, 257), "i4")
         self.refresh()
 
     def refresh(self) -> None:
-        total = self.counts.sum(axis=2, keepdims=True)
-        np.cumsum(self.counts * ((1 << SCALE) - 256) // total + 1, axis=2, out=self.starts[:, :, 1:])
-        self.starts[:, :, 256] = 1 << SCALE
+        scale = ((1 << SCALE) - 256) / self.counts.sum(axis=1, keepdims=True)
+        np.cumsum((self.counts * scale).astype("i4") + 1, axis=1, out=self.starts[:, 1:])
+        self.starts[:, 256] = 1 << SCALE
 
-    def code(self, coder: Encoder, lanes: np.ndarray, context: np.ndarray, symbols: np.ndarray | None) -> np.ndarray:
+    def code(self, coder: Encoder, lanes: np.ndarray, context: np.ndarray | int, symbols: np.ndarray | None) -> np.ndarray:
+        row, starts = lanes * self.contexts + context, self.starts.reshape(-1)
+        at = row * 257
         if symbols is None:
-            target, symbols = coder.target(lanes), np.zeros(len(lanes), "i8")
+            target, found = coder.target(lanes), at.copy()
             for step in (128, 64, 32, 16, 8, 4, 2, 1):
-                symbols += step * (self.starts[lanes, context, symbols + step] <= target)
-        start = self.starts[lanes, context, symbols]
-        coder.narrow(lanes, start, self.starts[lanes, context, symbols + 1] - start)
-        self.counts[lanes, context, symbols] += 24
+                found += step * (starts.take(found + step) <= target)
+            symbols = found - at
+        else:
+            found = at + symbols
+        start = starts.take(found)
+        coder.narrow(lanes, start, starts.take(found + 1) - start)
+        self.counts.reshape(-1)[row * 256 + symbols] += 24
         return symbols
 
 
 def code_lanes(coder: Encoder, lanes: int, length: int, ids: np.ndarray | None) -> np.ndarray:
     """Run the model over ``length`` ids of every lane, coding ``ids`` or, if None, reading them."""
     out = np.zeros((length, lanes), "i8") if ids is None else np.ascontiguousarray(ids.T.astype("i8"))
-    lane = np.arange(lanes)
-    followers = [np.zeros(lanes << 12, "i4") for _ in range(2)]
-    standing = [np.zeros(lanes << 12, "i4") for _ in range(2)]
-    hits = np.ones((lanes << 4, 3), "i4") * np.array([2, 2, 8], "i4")
+    whole, full = slice(None), 1 << SCALE
+    table, mixes = np.arange(lanes) << SLOT_BITS, np.arange(lanes) << 4
+    # Per slot: the id that last followed, and how often in a row it was right (up to 3).
+    followers = [np.zeros(lanes << SLOT_BITS, "u2") for _ in range(2)]
+    standing = [np.zeros(lanes << SLOT_BITS, "u1") for _ in range(2)]
+    # Per standing of both predictions: how often order 2, order 1 and neither was right.
+    hits = [np.full(lanes << 4, n, "f4") for n in (2, 2, 8)]
     upper, lower = Frequencies(lanes, 1), Frequencies(lanes, 4)
-    none, before, last = np.zeros(lanes, "i8"), np.zeros(lanes, "i8"), np.zeros(lanes, "i8")
+    before, last = np.zeros(lanes, "i8"), np.zeros(lanes, "i8")
     for t in range(length):
-        slots = [(lane << 12) | (last & 4095), (lane << 12) | ((last * 40503 + before * 2654435761 >> 7) & 4095)]
-        first, second = followers[0][slots[0]], followers[1][slots[1]]
-        trust = [standing[0][slots[0]], standing[1][slots[1]]]
-        mix = (lane << 4) | (trust[1] << 2) | trust[0]
-        seen = hits[mix]
-        scaled = seen * ((1 << SCALE) - 3) // seen.sum(axis=1)[:, None] + 1
-        from_first, from_none = scaled[:, 0], scaled[:, 0] + scaled[:, 1]
+        slot1 = table | (last * 40503 >> 4 & SLOTS)
+        slot2 = table | (last * 40503 + before * 2654435761 >> 7 & SLOTS)
+        first, second = followers[0].take(slot1), followers[1].take(slot2)
+        trust1, trust2 = standing[0].take(slot1), standing[1].take(slot2)
+        mix = mixes | (trust2 << 2 | trust1)
+        seen2, seen1, seen0 = (h.take(mix) for h in hits)
+        scale = (full - 3) / (seen2 + seen1 + seen0)
+        from_first = (seen2 * scale).astype("i4") + 1
+        from_none = from_first + (seen1 * scale).astype("i4") + 1
         if ids is None:
-            target = coder.target(slice(None))
-            kind = (target >= from_first).astype("i8") + (target >= from_none)
-            value = np.where(kind == 0, second, first).astype("i8")
+            target = coder.target(whole)
+            is_second, is_other = target < from_first, target >= from_none
+            value = np.where(is_second, second, first).astype("i8")
         else:
             value = out[t]
-            kind = np.where(value == second, 0, np.where(value == first, 1, 2))
-        start = np.where(kind == 0, 0, np.where(kind == 1, from_first, from_none))
-        coder.narrow(slice(None), start, np.where(kind == 2, (1 << SCALE) - from_none, np.where(kind == 0, from_first, scaled[:, 1])))
-        other = np.flatnonzero(kind == 2)
+            is_second = value == second
+            is_other = ~is_second & (value != first)
+        start = np.where(is_second, 0, np.where(is_other, from_none, from_first))
+        end = np.where(is_second, from_first, np.where(is_other, full, from_none))
+        coder.narrow(whole, start, end - start)
+        other = np.flatnonzero(is_other)
         if len(other):
-            high = upper.code(coder, other, none[other], None if ids is None else value[other] >> 8)
-            low = lower.code(coder, other, np.minimum(high, 3), None if ids is None else value[other] & 255)
-            if ids is None:
+            known = None if ids is None else value[other]
+            high = upper.code(coder, other, 0, None if known is None else known >> 8)
+            low = lower.code(coder, other, np.minimum(high, 3), None if known is None else known & 255)
+            if known is None:
                 value[other] = high << 8 | low
         out[t] = value
         coder.settle()
-        hits[mix, kind] += 4
-        for follower, trusted, slot, guess, old in zip(followers, standing, slots, (first, second), trust, strict=True):
-            trusted[slot] = np.where(guess == value, np.minimum(old + 1, 3), 0)
-            follower[slot] = value
-        if t % REFRESH == REFRESH - 1 or t in (3, 15):
+        hits[0][mix] = seen2 + is_second
+        hits[1][mix] = seen1 + ~(is_second | is_other)
+        hits[2][mix] = seen0 + is_other
+        standing[0][slot1] = np.where(first == value, np.minimum(trust1 + 1, 3), 0)
+        standing[1][slot2] = np.where(second == value, np.minimum(trust2 + 1, 3), 0)
+        followers[0][slot1] = value
+        followers[1][slot2] = value
+        if t in (3, 15, 63) or t % REFRESH == REFRESH - 1:
             upper.refresh()
             lower.refresh()
-            hits[hits.sum(axis=1) > 2000] //= 2
-            np.maximum(hits, 1, out=hits)
         before, last = last, value
     return out.T
 
