@@ -30,8 +30,8 @@ BLOCK_NODES = 120
 SETTLED_SHARE = 0.01
 MOST_ROUNDS = 8
 # Nodes kept per query, and how many of the best must have been expanded at the end.
-BEAM = 100
-EXPANDED = 60
+BEAM = 160
+EXPANDED = 110
 ENTRY_NODES = 500
 LINKS = "node long, other long, score float"
 
