@@ -136,7 +136,15 @@ def _parse(value: Column, pattern: str, whole: bool) -> Column:
         return F.try_to_timestamp(value, F.lit(rule.spark_pattern))
     tail = "" if whole else "[\\s\\S]*"
     rebuilt = F.regexp_replace(value, F.lit(rule.regex + tail), F.lit(rule.replacement))
-    return F.when(value.rlike(rule.regex), F.try_to_timestamp(rebuilt, F.lit(rule.spark_pattern)))
+    parsed = F.when(value.rlike(rule.regex), F.try_to_timestamp(rebuilt, F.lit(rule.spark_pattern)))
+    return _with_century(parsed) if any(t.kind == "field" and t.text == "yy" for t in _tokenize(pattern)) else parsed
+
+
+def _with_century(parsed: Column) -> Column:
+    """Two-digit years lie between 80 years before and 20 years after today, as legacy Java dates have it."""
+    recent = parsed + F.expr("INTERVAL 2000 YEARS")
+    beyond = recent > F.current_timestamp() + F.expr("INTERVAL 20 YEARS")
+    return F.when(F.year(parsed) >= 100, parsed).when(beyond, parsed + F.expr("INTERVAL 1900 YEARS")).otherwise(recent)
 
 
 def parse_whole(value: Column, pattern: str) -> Column:

@@ -12,10 +12,12 @@ def strict_json(payload: Column) -> Column:
     """The payload as a VARIANT when it is exactly one RFC 8259 JSON value, else NULL.
 
     Spark's parser is strict about quotes, numbers and control characters but stops after the first
-    value; wrapping the text in ``[...]`` makes trailing text a syntax error or a second element.
+    value. Wrapping the text in ``[...]`` makes trailing text a syntax error or a second element, unless it
+    begins by closing the array; wrapping it in an object as well rules that out.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    single = wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
+    single = wrapped.isNotNull() & named.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 

@@ -147,8 +147,8 @@ def sla_breaches(spark: SparkSession, data_dir: str, limit_hours: float = 6.0) -
     """Non-empty files not served by a successful raw load of their feed within ``limit_hours``.
 
     A file is served by the earliest LOADED raw_load that started at or after its landing. Files and
-    loads are merged into one time line per feed and the next load is found with a forward-looking
-    window over that (metadata-sized) time line, instead of pairing every file with every load.
+    loads are merged into one time line per feed and the next load is found with a running
+    window from the latest event backwards over that (metadata-sized) time line, instead of pairing every file with every load.
     """
     files = landing_files(spark, data_dir).where(F.col("size_bytes") > 0).select(
         "file_path", OBJECT, "modification_time", F.col("modification_time").cast("timestamp").alias("t"),
@@ -159,8 +159,8 @@ def sla_breaches(spark: SparkSession, data_dir: str, limit_hours: float = 6.0) -
         F.col("start_ts").alias("t"), F.lit(1).alias("kind"), F.col("start_ts").alias("load_start"), F.col("end_ts").alias("load_end"),
     )
     timeline = files.unionByName(loads)
-    w = Window.partitionBy(OBJECT).orderBy("t", "kind", "load_end").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    nxt = F.first(F.when(F.col("kind") == 1, F.struct("load_start", "load_end")), ignorenulls=True).over(w)
+    w = Window.partitionBy(OBJECT).orderBy(F.desc("t"), F.desc("kind"), F.desc("load_end")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nxt = F.last(F.when(F.col("kind") == 1, F.struct("load_start", "load_end")), ignorenulls=True).over(w)
     served = timeline.withColumn("next_load", nxt).where(F.col("kind") == 0)
     served_at = F.col("next_load.load_end")
     wait = hours_between(F.col("modification_time").cast("timestamp"), served_at)
@@ -178,7 +178,7 @@ def incremental_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     a = audit_log(spark, data_dir).where((F.col("audDataLayerName") == "raw_load") & (F.col("audJobStatusCode") == "LOADED"))
     marks = a.groupBy(F.col("audObjectName").alias(OBJECT)).agg(F.max(parse_audit_time(F.col("audJobEndTimestamp"))).alias("wm"))
     files = landing_files(spark, data_dir).where((F.col("size_bytes") > 0) & ~base_name(F.col("file_path")).startswith("_"))
-    joined = files.join(F.broadcast(marks), OBJECT, "left")
+    joined = files.join(marks, OBJECT, "left")
     new = joined.where(F.col("wm").isNull() | (F.col("modification_time").cast("timestamp") > F.col("wm")))
     bd = business_date(F.col("file_path"), F.col(OBJECT))
     late = F.when(bd.isNotNull(), F.date_diff(F.to_date("wm"), bd) > 1)

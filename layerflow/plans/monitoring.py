@@ -137,8 +137,8 @@ def validate_derivations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.errors import AnalysisException, ParseException
 
-    cfg = {r[OBJECT]: r for r in read_table(spark, data_dir, "feed_config").limit(100_001).collect()}
-    rules = read_table(spark, data_dir, "derivation_rules").limit(100_001).collect()
+    cfg = {r[OBJECT]: r for r in read_table(spark, data_dir, "feed_config").collect()}
+    rules = read_table(spark, data_dir, "derivation_rules").collect()
     out = []
     for row_no, r in enumerate(sorted(rules, key=lambda x: (x["obj_nm"], x["dt_list"])), start=1):
         obj = r["obj_nm"]

@@ -85,14 +85,12 @@ def stream_message_dedup(spark: SparkSession, data_dir: str, horizon: dt.timedel
     return read_batches(spark, f"{out}/kept", MESSAGE_SCHEMA).drop("microbatch")
 
 
-def windowed_message_counts(
-    spark: SparkSession, data_dir: str, allowed_lateness: str = "2 hours", skew_allowance: str = "2 hours"
-) -> DataFrame:
+def windowed_message_counts(spark: SparkSession, data_dir: str, allowed_lateness: str = "2 hours") -> DataFrame:
     """Hourly event-time counts by message type of deliveries at most ``allowed_lateness`` late.
 
-    Deliveries later than that are written to a side output instead of being added to closed
-    windows. The watermark trails by the allowed lateness plus an allowance for source clocks that
-    run ahead; counts are emitted in update mode and the latest count per window is kept.
+    Deliveries later than that are written to a side output. Lateness is judged per delivery, not by a
+    watermark, so one that runs far ahead closes no window for others; state is one count per hour and
+    type. Counts are emitted in update mode and the latest count per window is kept.
     """
     out = new_work_dir(spark, "windowed_message_counts")
     stream = table_stream(spark, data_dir, "fabric_messages").where(F.col("event_ts").isNotNull())
@@ -101,7 +99,6 @@ def windowed_message_counts(
     too_late = stream.where(~lag_ok)
     counts = (
         counted.withColumn("event_time", F.col("event_ts").cast("timestamp"))
-        .withWatermark("event_time", _interval_text(allowed_lateness, skew_allowance))
         .groupBy(F.window("event_time", "1 hour").alias("w"), "msg_type")
         .agg(F.count(F.lit(1)).alias("deliveries"))
         .select(F.col("w.start").alias("window_start"), "msg_type", "deliveries")
@@ -114,14 +111,6 @@ def windowed_message_counts(
     return latest_per_key(rows, ["window_start", "msg_type"], ["deliveries"])
 
 
-def _interval_text(a: str, b: str) -> str:
-    def hours(s: str) -> float:
-        n, unit = s.split()
-        return float(n) * {"hour": 1, "hours": 1, "minute": 1 / 60, "minutes": 1 / 60}[unit]
-
-    return f"{int((hours(a) + hours(b)) * 3600)} seconds"
-
-
 ENTITY_STATE_SCHEMA = (
     "entity_id string, seq_no bigint, event_ts timestamp_ntz, ins_gmt_ts timestamp_ntz, intgtn_fbrc_msg_id bigint, "
     "msg_type string, payload string, amount string, merged_into string"

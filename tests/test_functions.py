@@ -133,3 +133,19 @@ def test_decimal_reading(spark):
     df = spark.createDataFrame([(k,) for k in cases], "v string")
     got = {r.v: (str(r.d) if r.d is not None else None) for r in df.select("v", to_decimal(F.col("v")).alias("d")).collect()}
     assert got == cases
+
+
+def test_trailing_bracket_is_not_json(spark):
+    from layerflow.functions.json import payload_problem
+
+    rows = [('{"a":1}', None), ('{"a":1}]', "invalid"), ('{"a":1}}', "invalid"), ('{"a":1}] x', "invalid"), ("1]", "invalid"), ("[1]", "not_object")]
+    df = spark.createDataFrame(rows, "payload string, expected string")
+    assert all(r.found == r.expected for r in df.select("expected", payload_problem(F.col("payload")).alias("found")).collect())
+
+
+def test_two_digit_years_get_a_century(spark):
+    from layerflow.functions.dates import parse_whole
+
+    df = spark.createDataFrame([("15/01/20", "2020-01-15"), ("15/01/99", "1999-01-15")], "value string, expected string")
+    rows = df.select("expected", F.date_format(parse_whole(F.col("value"), "dd/MM/yy"), "yyyy-MM-dd").alias("found")).collect()
+    assert all(r.found == r.expected for r in rows)
