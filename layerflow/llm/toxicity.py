@@ -103,7 +103,7 @@ def train_dictionaries(documents: DataFrame) -> tuple[bytes, bytes]:
     n_toxic, n_all = documents.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     counts = fragments(documents).persist()
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("ordinary") + 0.5) / (n_all - n_toxic + 1))
-    enough = max(3, n_toxic // 70)
+    enough = max(3, n_toxic // 30)
     candidates = counts.where((F.col("toxic") >= enough) & (odds > 2)).orderBy(F.desc(F.col("toxic") * odds), "fragment").limit(100 * TOXIC_FRAGMENTS)
     telling = distinct_stems([(r.fragment, r.toxic) for r in candidates.collect()])[:TOXIC_FRAGMENTS]
     common = counts.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "fragment").limit(COMMON_FRAGMENTS + TOXIC_FRAGMENTS).collect()
