@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from layerflow.llm.staging import staged
 from layerflow.sources.tables import read_table
 
-NEIGHBOURS = 30
+NEIGHBOURS = 40
 # Links per node and direction that one round compares, fresh ones first.
-JOINED_LINKS = 14
+JOINED_LINKS = 24
 SORTED_TABLES = 5
-BLOCK_NODES = 120
+# Nodes that stand together in a sorted table and are compared with each other for the starting graph.
+BLOCK_NODES = 1000
 # The descent ends when a round changes fewer links than this share, or after so many rounds.
 SETTLED_SHARE = 0.01
 MOST_ROUNDS = 8
@@ -72,10 +73,15 @@ def best(links: DataFrame, count: int, by: str = "node") -> DataFrame:
     return ranked.where(F.col("_rank") <= count).drop("_rank")
 
 
-def pairs_within(ids: np.ndarray, points: np.ndarray, radius: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs among a few nodes that are closer than a node's radius, at most ``most`` per node."""
+def pairs_within(ids: np.ndarray, points: np.ndarray, radius: np.ndarray, most: int, fresh: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs among a few nodes that are closer than a node's radius, at most ``most`` per node.
+
+    With ``fresh``, only pairs in which at least one node is marked; the others have met before.
+    """
     scores = points @ points.T
     scores[ids[:, None] == ids[None, :]] = -2
+    if fresh is not None:
+        scores[~(fresh[:, None] | fresh[None, :])] = -2
     if len(ids) > most:
         floor = np.partition(scores, len(ids) - most, axis=1)[:, len(ids) - most]
         radius = np.maximum(radius, np.nextafter(floor, -3))
@@ -104,7 +110,7 @@ def first_links(points: DataFrame, neighbours: int) -> DataFrame:
         for batch in batches:
             ids, x = batch.column(0).to_numpy(), stack(batch.column(1))
             blocks = [slice(at, at + BLOCK_NODES) for at in range(0, len(ids), BLOCK_NODES)]
-            yield link_batch([pairs_within(ids[b], x[b], np.full(len(ids[b]), -2.0), neighbours // 2) for b in blocks])
+            yield link_batch([pairs_within(ids[b], x[b], np.full(len(ids[b]), -2.0), neighbours) for b in blocks])
 
     ordered = points.mapInArrow(coded, "node long, point binary, code double").repartitionByRange("code").sortWithinPartitions("code")
     return best(ordered.mapInArrow(compared, LINKS).dropDuplicates(["node", "other"]), neighbours)
@@ -120,20 +126,23 @@ def neighbour_graph(points: DataFrame, neighbours: int = NEIGHBOURS) -> DataFram
             for group in batch.column(0):
                 rows = group.as_py()
                 x = np.frombuffer(b"".join(r["point"] for r in rows), "<f2").reshape(len(rows), -1).astype("f4")
-                found.append(pairs_within(np.array([r["other"] for r in rows]), x, np.array([r["radius"] for r in rows]), neighbours))
+                ids, radius, fresh = (np.array([r[name] for r in rows]) for name in ("other", "radius", "fresh"))
+                found.append(pairs_within(ids, x, radius, neighbours, fresh))
             yield link_batch(found)
 
     for turn in range(MOST_ROUNDS):
         order = [F.desc("fresh"), F.xxhash64(F.lit(turn), "node", "other")]
-        there = graph.select("node", "other", "fresh", F.lit(0).alias("way"))
-        back = graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "fresh", F.lit(1).alias("way"))
-        links = there.union(back).withColumn("_rank", F.row_number().over(Window.partitionBy("node", "way").orderBy(*order))).where(F.col("_rank") <= JOINED_LINKS)
+        ranked = graph.withColumn("_rank", F.row_number().over(Window.partitionBy("node").orderBy(*order)))
+        back = graph.withColumn("_rank", F.row_number().over(Window.partitionBy("other").orderBy(*order)))
+        links = ranked.union(back.select(F.col("other").alias("node"), F.col("node").alias("other"), "score", "fresh", "_rank")).where(F.col("_rank") <= JOINED_LINKS)
         # A list that is not full yet takes any neighbour.
         radius = graph.groupBy("node").agg(F.when(F.count("*") >= neighbours, F.min("score")).otherwise(-2.0).alias("radius"))
         known = points.join(radius, "node", "left").select(F.col("node").alias("other"), "point", F.coalesce("radius", F.lit(-2.0)).alias("radius"))
-        groups = links.select("node", "other").distinct().join(known, "other").groupBy("node").agg(F.collect_list(F.struct("other", "point", "radius")).alias("group"))
-        offers = groups.select("group").mapInArrow(joined, LINKS).withColumn("fresh", F.lit(True))
-        merged = graph.withColumn("fresh", F.lit(False)).union(offers).groupBy("node", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
+        groups = links.groupBy("node", "other").agg(F.max("fresh").alias("fresh")).join(known, "other").groupBy("node").agg(F.collect_list(F.struct("other", "point", "radius", "fresh")).alias("group"))
+        offers = groups.where(F.exists("group", lambda link: link["fresh"])).select("group").mapInArrow(joined, LINKS).withColumn("fresh", F.lit(True))
+        # A link stays fresh until its node has compared it with its other links.
+        met = ranked.select("node", "other", "score", (F.col("fresh") & (F.col("_rank") > JOINED_LINKS)).alias("fresh"))
+        merged = met.union(offers).groupBy("node", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
         graph = staged(best(merged, neighbours).select("node", "other", "score", "fresh"), "neighbour-graph")
         changed, total = graph.agg(F.coalesce(F.sum(F.col("fresh").cast("long")), F.lit(0)), F.count("*")).first()
         if changed <= SETTLED_SHARE * total:
@@ -196,7 +205,9 @@ def nearest(vectors: DataFrame, asked: Callable[[Column], Column], count: int =
     points, rows = nodes_of(vectors, key, vector)
     rows = staged(rows.where(F.col("key").isNotNull()), "neighbour-rows")
     asking = rows.where(asked(F.col("key")))
-    queries = staged(asking.select("node").distinct().join(points, "node").select(F.col("node").alias("query"), "point"), "neighbour-queries")
+    # Without the added component a query's nearest point is the one with the largest inner product.
+    asked_point = F.concat(F.expr("substring(point, 1, length(point) - 2)"), F.unhex(F.lit("0000")))
+    queries = staged(asking.select("node").distinct().join(points, "node").select(F.col("node").alias("query"), asked_point.alias("point")), "neighbour-queries")
     found = search(points, neighbour_graph(points), queries)
     # A node stands for all its rows; one more than asked for, since the query may be among them.
     order = Window.partitionBy("node").orderBy("key")
