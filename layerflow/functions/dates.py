@@ -23,6 +23,13 @@ _NUMERIC_LETTERS = set("yYuMdDHhkKmsSwWF")
 # Largest number of digits the normalising parser reads for each field letter (year: up to 9).
 _MAX_DIGITS = {"y": 9, "Y": 9, "u": 9}
 
+# An English month name, short or full; the group holds its first three letters.
+_MONTH_NAME = (
+    "((?i:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec))"
+    "(?i:(?<=jan)uary|(?<=feb)ruary|(?<=mar)ch|(?<=apr)il|(?<=jun)e|(?<=jul)y|(?<=aug)ust"
+    "|(?<=sep)tember|(?<=oct)ober|(?<=nov)ember|(?<=dec)ember)?"
+)
+
 NORMAL_FORM = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -64,7 +71,11 @@ def _tokenize(pattern: str) -> list[_Token]:
 
 
 def _is_numeric(tok: _Token) -> bool:
-    return tok.kind == "field" and tok.text[0] in _NUMERIC_LETTERS and not (tok.text[0] == "M" and len(tok.text) > 2)
+    return tok.kind == "field" and tok.text[0] in _NUMERIC_LETTERS and not _is_month_name(tok)
+
+
+def _is_month_name(tok: _Token) -> bool:
+    return tok.kind == "field" and tok.text[0] == "M" and len(tok.text) > 2
 
 
 def _spark_literal(text: str) -> str:
@@ -97,10 +108,11 @@ def compile_pattern(pattern: str, whole: bool) -> DateRule:
     followed directly by another field takes exactly its letter count of digits, any other field
     takes every digit present, and text after the date is ignored. Normalisation needs the whole
     string; abutting fields are fixed width except the last, others take 1-2 digits (years 1-9).
-    Patterns with text fields (month names, eras, zones) fall back to Spark's own reading.
+    Month names are English, short or full, in any case. Patterns with other text fields (eras, zones)
+    fall back to Spark's own reading.
     """
     tokens = _tokenize(pattern)
-    if not tokens or any(t.kind == "field" and not _is_numeric(t) for t in tokens):
+    if not tokens or any(t.kind == "field" and not (_is_numeric(t) or _is_month_name(t)) for t in tokens):
         return DateRule(pattern, False, "", "", pattern)
     regex, repl, spark, group = ["^"], [], [], 0
     for i, tok in enumerate(tokens):
@@ -114,7 +126,9 @@ def compile_pattern(pattern: str, whole: bool) -> DateRule:
         abutting_next = nxt is not None and nxt.kind == "field"
         if not whole:
             regex.append("[ \\t]*")
-        if abutting_next:
+        if _is_month_name(tok):
+            regex.append(_MONTH_NAME)
+        elif abutting_next:
             regex.append("(\\d{%d})" % count)
         elif whole:
             regex.append("(\\d{1,%d})" % _MAX_DIGITS.get(letter, max(count, 2)))
@@ -122,7 +136,7 @@ def compile_pattern(pattern: str, whole: bool) -> DateRule:
             regex.append("(\\d+)")
         group += 1
         repl.append("$%d" % group)
-        spark.append(letter)
+        spark.append("MMM" if _is_month_name(tok) else letter)
         if abutting_next:
             repl.append(_JOIN)
             spark.append(_spark_literal(_JOIN))

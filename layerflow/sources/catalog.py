@@ -7,15 +7,14 @@ feeds' data itself never leaves the executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from layerflow.sources.tables import read_table
 
-# Upper bound on rows read from any catalog table; a larger catalog is a configuration error.
-MAX_CATALOG_ROWS = 100_000
-
 KNOWN_CHECKS = ("NULL", "LENGTH", "DATE", "INT", "BIGINT", "DECIMAL")
 
 
@@ -231,28 +230,31 @@ class Catalog:
         return self.feeds[name]
 
 
-def _collect_bounded(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"{what} holds more than {MAX_CATALOG_ROWS} rows; it is not a rule catalog")
-    return rows
-
-
 def catalog_from_frames(
     feed_config: DataFrame,
     source_mappings: DataFrame,
     quality_rules: DataFrame | None = None,
     derivation_rules: DataFrame | None = None,
+    objects: Iterable[str] | None = None,
 ) -> Catalog:
-    """Resolve the catalog tables into one ``FeedSpec`` per configured object.
+    """Resolve the catalog tables into one ``FeedSpec`` per configured object, or per one of ``objects``.
+
+    With ``objects``, only their rows are read: a load of a few feeds need not read a large catalog.
 
     Several rule rows for one object are used when they agree and reported as a conflict when they
     differ; absent quality or derivation rows mean "no rules".
     """
-    cfg_rows = _collect_bounded(feed_config, "feed_config")
-    map_rows = _collect_bounded(source_mappings, "source_mappings")
-    q_rows = _collect_bounded(quality_rules, "quality_rules") if quality_rules is not None else []
-    d_rows = _collect_bounded(derivation_rules, "derivation_rules") if derivation_rules is not None else []
+    wanted = None if objects is None else list(objects)
+
+    def rows_of(table: DataFrame | None, key: str) -> list[Row]:
+        if table is None:
+            return []
+        return (table if wanted is None else table.where(F.col(key).isin(wanted))).collect()
+
+    cfg_rows = rows_of(feed_config, "object_name")
+    map_rows = rows_of(source_mappings, "object_name")
+    q_rows = rows_of(quality_rules, "obj_nm")
+    d_rows = rows_of(derivation_rules, "obj_nm")
 
     mappings: dict[str, list[str]] = {}
     for r in map_rows:
@@ -313,11 +315,12 @@ def catalog_from_frames(
     return Catalog(feeds=feeds, orphan_rules=tuple(orphans))
 
 
-def load_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """Read the four catalog tables from ``data_dir`` and resolve them."""
+def load_catalog(spark: SparkSession, data_dir: str, objects: Iterable[str] | None = None) -> Catalog:
+    """Read the four catalog tables from ``data_dir`` and resolve them, for all feeds or for ``objects``."""
     return catalog_from_frames(
         read_table(spark, data_dir, "feed_config"),
         read_table(spark, data_dir, "source_mappings"),
         read_table(spark, data_dir, "quality_rules"),
         read_table(spark, data_dir, "derivation_rules"),
+        objects,
     )

@@ -149,3 +149,22 @@ def test_two_digit_years_get_a_century(spark):
     df = spark.createDataFrame([("15/01/20", "2020-01-15"), ("15/01/99", "1999-01-15")], "value string, expected string")
     rows = df.select("expected", F.date_format(parse_whole(F.col("value"), "dd/MM/yy"), "yyyy-MM-dd").alias("found")).collect()
     assert all(r.found == r.expected for r in rows)
+
+
+def test_month_names_read_short_or_full_with_unpadded_days(spark):
+    rows = [("5-Jan-2020", "2020-01-05"), ("05-JANUARY-2020x", "2020-01-05"), ("31-sept-2020", None), ("30-Sep-2020", "2020-09-30"),
+            ("31-Feb-2020", None), ("05-01-2020", None)]
+    df = spark.createDataFrame(rows, "value string, expected string")
+    found = df.select("value", "expected", F.date_format(parse_prefix(F.col("value"), "dd-MMM-yyyy"), "yyyy-MM-dd").alias("found"))
+    assert [r for r in found.collect() if r.found != r.expected] == []
+
+
+def test_a_catalog_can_be_read_for_some_feeds(spark):
+    from layerflow.sources.catalog import catalog_from_frames
+
+    config = spark.createDataFrame([("a", ",", 50), ("b", ",", 50)], "object_name string, delimiter string, threshold_limit int")
+    for name in ("file_mode", "load_type", "refined_table", "error_table", "enriched_table", "refined_schema", "enriched_schema", "partition_cols"):
+        config = config.withColumn(name, F.lit(None).cast("string"))
+    mappings = spark.createDataFrame([("a", "x|x"), ("b", "y|y")], "object_name string, tag_mapping string")
+    assert list(catalog_from_frames(config, mappings, objects=["b"]).feeds) == ["b"]
+    assert sorted(catalog_from_frames(config, mappings).feeds) == ["a", "b"]
