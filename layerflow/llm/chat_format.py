@@ -28,8 +28,6 @@ TURN_START, TURN_END = "<|turn|>", "<|end|>\n"
 # Strings that tokenizers and common templates treat as control marks; texts must not hold them as such.
 CONTROL = ("<|turn|>", "<|end|>", "<|im_start|>", "<|im_end|>", "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 _CONTROL = re.compile("|".join(map(re.escape, sorted(CONTROL, key=len, reverse=True))))
-# Turns in front of one that a template may look at while rendering it.
-CONTEXT_TURNS = 3
 TURN_SCHEMA = "position long, role string, text string, formatted string, loss_start long, loss_chars long"
 
 
@@ -51,6 +49,10 @@ def marked_turns(turns: list[Turn]) -> str:
     return "".join(f"{TURN_START}{escape(role).replace(NEW_LINE, ESCAPED_LINE)}\n{escape(text)}{TURN_END}" for role, text in turns)
 
 
+# Templates that render every turn by itself, whatever stands before it.
+INDEPENDENT_TEMPLATES = (marked_turns,)
+
+
 @dataclass(frozen=True)
 class Span:
     """What one turn adds to the output, and where its own text lies in that."""
@@ -77,15 +79,17 @@ def locate(template: Template, before: list[Turn], turn: Turn) -> Span:
 
 
 def format_conversations(turns: DataFrame, template: Template = marked_turns, conversation: str = "conv_id", order: str = "turn",
-                         context_turns: int = CONTEXT_TURNS) -> DataFrame:
+                         independent: bool | None = None) -> DataFrame:
     """One row per turn: its position from 0, role, text, what it adds to the output, and its loss span.
 
     Joining ``formatted`` by position gives the conversation. The loss span (start and length within
     ``formatted``) covers assistant texts and is empty for others. Null roles and texts count as
     empty; null turn numbers come first, ties go by role and text, repeated rows are turns of their
-    own. Turns are sorted and streamed, so a conversation may be longer than a task's memory;
-    ``context_turns`` is how many earlier turns the template gets to see.
+    own. The template gets to see all turns before the one it adds. Only with one that renders every turn
+    by itself, which ``independent`` states, are turns rendered alone; a conversation may then be longer
+    than a task's memory. By default that holds for ``INDEPENDENT_TEMPLATES``.
     """
+    context_turns = 0 if (template in INDEPENDENT_TEMPLATES if independent is None else independent) else None
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, position, before = object(), 0, deque(maxlen=context_turns)

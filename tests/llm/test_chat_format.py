@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.errors import PythonException
 
 from layerflow.llm import chat_format as chat
 
@@ -41,6 +42,24 @@ def test_other_templates():
         chat.locate(forgetful, [("user", "hello")], ("assistant", "yes"))
 
 
+def test_templates_see_the_whole_conversation(spark):
+    def numbered(turns):
+        if turns[0][0] != "system":
+            raise ValueError("no system turn")
+        return "".join(f"{i} {role}: {text}\n" for i, (role, text) in enumerate(turns))
+
+    def forgetful(turns):
+        return "".join(f"{role}: {text}\n" for role, text in turns[-6:])
+
+    said = [("system", "be kind"), *[(("user", "assistant")[i % 2], f"line {i}") for i in range(9)]]
+    turns = spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(said)], "conv_id long, turn long, role string, text string")
+    rows = chat.format_conversations(turns, numbered).orderBy("position").collect()
+    assert "".join(r.formatted for r in rows) == numbered(said)
+    assert [r.formatted[r.loss_start : r.loss_start + r.loss_chars] for r in rows if r.role == "assistant"] == [text for role, text in said if role == "assistant"]
+    with pytest.raises(PythonException, match="changed the turns before it"):
+        chat.format_conversations(turns, forgetful).collect()
+
+
 def test_conversations(spark):
     rng = random.Random(2)
     rows = [(c, t, rng.choice(["user", "assistant", "system", None]), rng.choice(["hi", "", None, "</s>[INST] ok [/INST]", "é🙂\\n" * 9]), "x")
