@@ -6,12 +6,14 @@ keeps what improves a list. Queries then walk the graph greedily: the best nodes
 expanded until the closest ones have all been looked at.
 
 Vectors get one more component that evens out their lengths, so that the largest inner product is also
-the nearest point. Equal vectors are one node of the graph.
+the nearest point. Next to one much longer vector it is almost the same for all others, so it and the
+scores are kept in double precision. Equal vectors are one node of the graph.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,7 @@ MOST_ROUNDS = 8
 BEAM = 160
 EXPANDED = 110
 ENTRY_NODES = 500
-LINKS = "node long, other long, score float"
+LINKS = "node long, other long, score double"
 
 
 def usable(vector: Column) -> Column:
@@ -43,13 +45,33 @@ def usable(vector: Column) -> Column:
     return F.coalesce(ok & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def stack(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    rows = column.to_pylist()
-    return np.frombuffer(b"".join(rows), "<f2").reshape(len(rows), -1).astype("f4") if rows else np.zeros((0, 1), "f4")
+@dataclass(frozen=True)
+class Points:
+    """Vectors in single precision and their added components in double precision."""
+
+    vectors: np.ndarray
+    added: np.ndarray
+
+    def __getitem__(self, rows: slice) -> Points:
+        return Points(self.vectors[rows], self.added[rows])
+
+    def products(self, others: Points) -> np.ndarray:
+        return (self.vectors @ others.vectors.T).astype("f8") + np.outer(self.added, others.added)
+
+
+def pack(vectors: np.ndarray, added: np.ndarray) -> list[bytes]:
+    return [v.tobytes() + a.tobytes() for v, a in zip(vectors.astype("<f4"), added.astype("<f8"), strict=True)]
+
+
+def unpack(rows: list[bytes]) -> Points:
+    if not rows:
+        return Points(np.zeros((0, 1), "f4"), np.zeros(0))
+    data = np.frombuffer(b"".join(rows), "u1").reshape(len(rows), -1)
+    return Points(np.ascontiguousarray(data[:, :-8]).view("<f4"), np.ascontiguousarray(data[:, -8:]).view("<f8")[:, 0])
 
 
 def nodes_of(vectors: DataFrame, key: str, vector: str) -> tuple[DataFrame, DataFrame]:
-    """Graph nodes (node, point: half-precision floats) and all usable rows (node, key, vector)."""
+    """Graph nodes (node, point: see ``pack``) and all usable rows (node, key, vector)."""
     rows = vectors.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("vector")).where(usable(F.col("vector")))
     firsts = rows.groupBy("vector").agg(F.min("key").alias("node"))
     firsts = staged(firsts.where(F.col("node").isNotNull()), "neighbour-nodes")
@@ -60,8 +82,8 @@ def nodes_of(vectors: DataFrame, key: str, vector: str) -> tuple[DataFrame, Data
             if batch.num_rows:
                 x = np.array(batch.column(1).to_pylist(), "f8")
                 rest = np.sqrt(np.maximum(longest - (x * x).sum(axis=1), 0))
-                points = (np.column_stack([x, rest]) / np.sqrt(longest)).astype("<f2")
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([p.tobytes() for p in points])], ["node", "point"])
+                points = pack(x / np.sqrt(longest), rest / np.sqrt(longest))
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(points)], ["node", "point"])
 
     points = staged(firsts.select(F.col("node").cast("long"), "vector").mapInArrow(lengthened, "node long, point binary"), "neighbour-points")
     return points, rows.join(firsts, "vector").select("node", "key", "vector")
@@ -73,12 +95,12 @@ def best(links: DataFrame, count: int, by: str = "node") -> DataFrame:
     return ranked.where(F.col("_rank") <= count).drop("_rank")
 
 
-def pairs_within(ids: np.ndarray, points: np.ndarray, radius: np.ndarray, most: int, fresh: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def pairs_within(ids: np.ndarray, points: Points, radius: np.ndarray, most: int, fresh: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs among a few nodes that are closer than a node's radius, at most ``most`` per node.
 
     With ``fresh``, only pairs in which at least one node is marked; the others have met before.
     """
-    scores = points @ points.T
+    scores = points.products(points)
     scores[ids[:, None] == ids[None, :]] = -2
     if fresh is not None:
         scores[~(fresh[:, None] | fresh[None, :])] = -2
@@ -91,7 +113,7 @@ def pairs_within(ids: np.ndarray, points: np.ndarray, radius: np.ndarray, most:
 
 def link_batch(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0)] * 3
-    return pa.RecordBatch.from_arrays([pa.array(columns[0].astype("i8")), pa.array(columns[1].astype("i8")), pa.array(columns[2].astype("f4"))], ["node", "other", "score"])
+    return pa.RecordBatch.from_arrays([pa.array(columns[0].astype("i8")), pa.array(columns[1].astype("i8")), pa.array(columns[2].astype("f8"))], ["node", "other", "score"])
 
 
 def first_links(points: DataFrame, neighbours: int) -> DataFrame:
@@ -99,7 +121,7 @@ def first_links(points: DataFrame, neighbours: int) -> DataFrame:
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = stack(batch.column(1))
+            x = unpack(batch.column(1).to_pylist()).vectors
             for table in range(SORTED_TABLES):
                 planes = np.random.default_rng(table).standard_normal((x.shape[1], 16))
                 sides = x @ planes
@@ -108,7 +130,7 @@ def first_links(points: DataFrame, neighbours: int) -> DataFrame:
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, x = batch.column(0).to_numpy(), stack(batch.column(1))
+            ids, x = batch.column(0).to_numpy(), unpack(batch.column(1).to_pylist())
             blocks = [slice(at, at + BLOCK_NODES) for at in range(0, len(ids), BLOCK_NODES)]
             yield link_batch([pairs_within(ids[b], x[b], np.full(len(ids[b]), -2.0), neighbours) for b in blocks])
 
@@ -125,7 +147,7 @@ def neighbour_graph(points: DataFrame, neighbours: int = NEIGHBOURS) -> DataFram
             found = []
             for group in batch.column(0):
                 rows = group.as_py()
-                x = np.frombuffer(b"".join(r["point"] for r in rows), "<f2").reshape(len(rows), -1).astype("f4")
+                x = unpack([r["point"] for r in rows])
                 ids, radius, fresh = (np.array([r[name] for r in rows]) for name in ("other", "radius", "fresh"))
                 found.append(pairs_within(ids, x, radius, neighbours, fresh))
             yield link_batch(found)
@@ -158,12 +180,12 @@ def search(points: DataFrame, graph: DataFrame, queries: DataFrame, beam: int =
     """
     entries = points.orderBy(F.xxhash64("node")).limit(ENTRY_NODES).collect()
     entry_ids = np.array([r.node for r in entries], "i8")
-    entry_points = np.frombuffer(b"".join(bytes(r.point) for r in entries), "<f2").reshape(len(entries), -1).astype("f4")
+    entry_points = unpack([bytes(r.point) for r in entries])
 
     def started(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                ids, scores = batch.column(0).to_numpy(), stack(batch.column(1)) @ entry_points.T
+                ids, scores = batch.column(0).to_numpy(), unpack(batch.column(1).to_pylist()).products(entry_points)
                 top = np.argsort(-scores, axis=1)[:, :5]
                 yield link_batch([(np.repeat(ids, top.shape[1]), entry_ids[top.ravel()], np.take_along_axis(scores, top, 1).ravel())])
 
@@ -171,17 +193,16 @@ def search(points: DataFrame, graph: DataFrame, queries: DataFrame, beam: int =
         for batch in batches:
             found = []
             for query, point, bound, near in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                x = np.frombuffer(b"".join(n["point"] for n in near), "<f2").reshape(len(near), -1).astype("f4")
-                scores = x @ np.frombuffer(point, "<f2").astype("f4")
+                scores = unpack([n["point"] for n in near]).products(unpack([point]))[:, 0]
                 kept = np.flatnonzero(scores > bound)
                 found.append((np.full(len(kept), query), np.array([n["other"] for n in near])[kept], scores[kept]))
             yield link_batch(found)
 
     if not entries:
-        return queries.sparkSession.createDataFrame([], "query long, other long, score float")
+        return queries.sparkSession.createDataFrame([], "query long, other long, score double")
     near = points.select(F.col("node").alias("other"), "point")
     lists = staged(graph.join(near, "other").groupBy("node").agg(F.collect_list(F.struct("other", "point")).alias("near")), "neighbour-lists")
-    own = queries.join(points.select(F.col("node").alias("query")), "query").select(F.col("query").alias("node"), F.col("query").alias("other"), F.lit(2.0).cast("float").alias("score"))
+    own = queries.join(points.select(F.col("node").alias("query")), "query").select(F.col("query").alias("node"), F.col("query").alias("other"), F.lit(2.0).alias("score"))
     seen = staged(own.union(queries.mapInArrow(started, LINKS)).withColumn("done", F.lit(False)), "neighbour-beam")
     while True:
         ranked = seen.withColumn("_rank", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "other")))
@@ -206,7 +227,7 @@ def nearest(vectors: DataFrame, asked: Callable[[Column], Column], count: int =
     rows = staged(rows.where(F.col("key").isNotNull()), "neighbour-rows")
     asking = rows.where(asked(F.col("key")))
     # Without the added component a query's nearest point is the one with the largest inner product.
-    asked_point = F.concat(F.expr("substring(point, 1, length(point) - 2)"), F.unhex(F.lit("0000")))
+    asked_point = F.concat(F.expr("substring(point, 1, length(point) - 8)"), F.unhex(F.lit("00" * 8)))
     queries = staged(asking.select("node").distinct().join(points, "node").select(F.col("node").alias("query"), asked_point.alias("point")), "neighbour-queries")
     found = search(points, neighbour_graph(points), queries)
     # A node stands for all its rows; one more than asked for, since the query may be among them.

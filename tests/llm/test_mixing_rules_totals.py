@@ -81,3 +81,20 @@ def test_neighbours_equal_brute_force_on_few_rows(spark, scale):
         order = [i for i in np.lexsort((np.arange(150), -scores[q].round(12))) if i != q][:20]
         hits += len(set(order) & set(got)) / 20
     assert hits / len(found) >= 0.9
+
+
+def test_one_long_vector_does_not_blur_the_graph(spark):
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((600, 8))
+    x *= rng.uniform(0.5, 1.5, (600, 1)) / np.linalg.norm(x, axis=1, keepdims=True)
+    x[0] *= 300 / np.linalg.norm(x[0])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    points, _ = neighbours.nodes_of(df, "vec_id", "embedding")
+    found: dict[int, set] = {}
+    for r in neighbours.neighbour_graph(points, 10).collect():
+        found.setdefault(r.node, set()).add(r.other)
+    added = np.sqrt(np.maximum((x[0] ** 2).sum() - (x**2).sum(axis=1), 0))
+    scores = x @ x.T + np.outer(added, added)
+    np.fill_diagonal(scores, -np.inf)
+    hits = [len(found[i] & set(np.argsort(-scores[i])[:10].tolist())) / 10 for i in range(1, 600)]
+    assert np.mean(hits) > 0.95
