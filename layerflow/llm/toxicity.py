@@ -1,8 +1,9 @@
 """Toxic documents by compression distance.
 
-Two zstandard dictionaries are trained, one on toxic and one on ordinary text. Short windows of a text
-are compressed with both: a window that comes out shorter with the toxic dictionary holds wording
-typical of toxic text. How much is gained, and in how many windows, gives a calibrated score.
+Two zstandard dictionaries share the common wording of all text; one also holds word beginnings that
+set toxic text apart. Short windows of a text are compressed with both: a window that comes out shorter
+with the toxic dictionary holds wording typical of toxic text. How much is gained, and in how many
+windows, gives a calibrated score.
 """
 
 from __future__ import annotations
