@@ -145,8 +145,8 @@ def forest(part: int, stretch: Paths) -> pa.RecordBatch:
         [field.split()[0] for field in NODE_SCHEMA.split(", ")])
 
 
-def forests(batches: Iterator[pa.RecordBatch], borders: dict[int, tuple[int, int]]) -> Iterator[pa.RecordBatch]:
-    """Forests of sorted rows (part, path, words, copies, smallest, ends), each of about ``FOREST_TURNS`` turns."""
+def forests(batches: Iterator[pa.RecordBatch], borders: dict[int, tuple[int, int]], most_turns: int) -> Iterator[pa.RecordBatch]:
+    """Forests of sorted rows (part, path, words, copies, smallest, ends), each of about ``most_turns`` turns."""
     held: list[tuple] = []
     size, before = 0, -1
 
@@ -156,7 +156,7 @@ def forests(batches: Iterator[pa.RecordBatch], borders: dict[int, tuple[int, int
 
     for batch in batches:
         for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            if held and (row[0] != held[0][0] or size >= FOREST_TURNS):
+            if held and (row[0] != held[0][0] or size >= most_turns):
                 same_part = row[0] == held[0][0]
                 after = shared_turns(held[-1][1], row[1]) if same_part else borders[held[0][0]][1]
                 yield closed(after)
@@ -255,7 +255,8 @@ def conversation_trie(turns: DataFrame, conversation: str = "conv_id", order: st
         "part", depth_in_common("earlier", "low").alias("before"), depth_in_common("high", "later").alias("after")).collect()}
 
     sorted_paths = ranges.repartition("part").sortWithinPartitions("part", "path")
-    nodes = staged(sorted_paths.mapInArrow(lambda batches: forests(batches, borders), NODE_SCHEMA), "trie-nodes")
+    most_turns = FOREST_TURNS
+    nodes = staged(sorted_paths.mapInArrow(lambda batches: forests(batches, borders, most_turns), NODE_SCHEMA), "trie-nodes")
 
     result = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
     partial = nodes.where("shared is not null")
