@@ -28,9 +28,12 @@ from layerflow.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A match never depends on more characters behind its end than this (contractions and look-ahead).
 LOOK_AHEAD = 3
-# Encoded words kept per Python worker; the cache starts again when it is full.
+# Encoded words kept per Python worker; when it is full, those not used since it was half full go.
 CACHE_WORDS = 400_000
 CACHE_WORD_CHARS = 64
+# Prefixes whose last token a vocabulary remembers across words, and pairs of neighbouring tokens it has judged.
+CACHE_PREFIXES = 400_000
+CACHE_PAIRS = 400_000
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -52,6 +55,8 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self._edges: dict[bytes, tuple | None] = {}
+        self._pairs: dict[tuple[bytes, bytes], bool] = {}
+        self._last: dict[bytes, bytes] = {}
 
     def _last_merge(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two parts whose merge makes ``token``; None if merging its bytes never yields it."""
@@ -90,9 +95,12 @@ class Vocabulary:
     def compatible(self, left: bytes, right: bytes) -> bool:
         """Whether no merge would have crossed the border between two neighbouring tokens.
 
-        A crossing merge happens if both parts still stand when its rank comes up. Of equal ranks
-        the leftmost merge goes first, so a tie is lost by the right part's own merge only.
+        Nothing crosses the start of a word, where ``left`` is empty. A crossing merge happens if both
+        parts still stand when its rank comes up. Of equal ranks the leftmost merge goes first, so a tie
+        is lost by the right part's own merge only.
         """
+        if not left:
+            return True
         get = self.ranks.get
         for a, a_until in self.edges(left)[1]:
             for b, b_until in self.edges(right)[0]:
@@ -101,6 +109,43 @@ class Vocabulary:
                     return False
         return True
 
+    def fits(self, left: bytes, right: bytes) -> bool:
+        """Whether ``right`` can follow ``left``; answers are remembered."""
+        pair = (left, right)
+        known = self._pairs.get(pair)
+        if known is None:
+            if len(self._pairs) >= CACHE_PAIRS:
+                self._pairs.clear()
+            known = self._pairs[pair] = bool(self.edges(right)) and self.compatible(left, right)
+        return known
+
+    def word_ids(self, word: bytes) -> list[int]:
+        """Ids of a word, going on from its longest prefix that an earlier word had too."""
+        last, ranks, pairs, end = self._last, self.ranks, self._pairs, len(word)
+        if len(last) >= CACHE_PREFIXES:
+            last.clear()
+        known = end
+        while known and word[:known] not in last:
+            known -= 1
+        for at in range(known + 1, end + 1):
+            # Only one token fits, so the order of trials is free; short tokens are the likeliest.
+            for begin in range(at - 1, -1, -1):
+                token = word[begin:at]
+                if token in ranks:
+                    left = last[word[:begin]] if begin else b""
+                    fits = pairs.get((left, token))
+                    if self.fits(left, token) if fits is None else fits:
+                        break
+            else:
+                raise ValueError("the vocabulary lacks single bytes")
+            last[word[:at]] = token
+        out = []
+        while end:
+            token = last[word[:end]]
+            out.append(ranks[token])
+            end -= len(token)
+        return out[::-1]
+
 
 class PrefixTable:
     """The valid last token of every prefix of a growing byte string."""
@@ -114,11 +159,10 @@ class PrefixTable:
         """Extend the string; entries of earlier prefixes stay as they are."""
         start, self.data = len(self.data), self.data + data
         text, last, vocabulary = self.data, self.last, self.vocabulary
-        ranks, longest = vocabulary.ranks, vocabulary.longest
         for end in range(start + 1, len(text) + 1):
-            for begin in range(max(0, end - longest), end):
+            for begin in range(end - 1, max(0, end - vocabulary.longest) - 1, -1):
                 token = text[begin:end]
-                if token in ranks and vocabulary.edges(token) and (begin == 0 or vocabulary.compatible(last[begin], token)):
+                if token in vocabulary.ranks and vocabulary.fits(last[begin], token):
                     last.append(token)
                     break
             else:
@@ -178,11 +222,15 @@ class WordCache(dict):
     def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
         self.encode = encode
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, rest: str) -> bytes:
-        ids = np.asarray(self.encode(" " + rest), "<u4").tobytes()
+        ids = self.older.get(rest)
+        if ids is None:
+            ids = np.asarray(self.encode(" " + rest), "<u4").tobytes()
         if len(rest) <= CACHE_WORD_CHARS:
-            if len(self) >= CACHE_WORDS:
+            if len(self) >= CACHE_WORDS // 2:
+                self.older = dict(self)
                 self.clear()
             self[rest] = ids
         return ids
@@ -224,7 +272,9 @@ def encode_column(text: Column, path: str, pattern: str = SPLIT_PATTERN) -> Colu
     @arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary, split = load_vocabulary(path), regex.compile(pattern)
-        cache = WordCache(lambda part: [i for word in split.findall(part) for i in PrefixTable(vocabulary, word.encode()).ids()])
+        # Long words would fill the memory of prefixes with entries that no other word shares.
+        ids = lambda word: vocabulary.word_ids(word) if len(word) <= CACHE_WORD_CHARS else PrefixTable(vocabulary, word).ids()
+        cache = WordCache(lambda part: [i for word in split.findall(part) for i in ids(word.encode())])
         parts = []
         for texts, last in small_slices(batches):
             parts.append(ids_array(texts, cache))
