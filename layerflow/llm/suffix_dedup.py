@@ -29,6 +29,10 @@ from layerflow.sources.tables import read_table
 MATCH_BYTES = 400
 GRAM_BYTES = 8
 SHALLOW_BYTES = 12
+# Bytes whose pieces are sought at a time; working memory is some 70 times as much.
+SLICE_BYTES = 500_000
+# A core with more than this share of all pieces is split over ``SPREAD`` groups when pieces meet their cores.
+HOT_SHARE, SPREAD = 0.001, 64
 # Differing pieces of one core that a task sorts; larger groups are compared window by window.
 SORTED_PIECES = 2000
 CUT_TYPE = StructType().add("n_bytes", LongType()).add("n_spans", LongType()).add("kept", BinaryType()).add("text", StringType())
@@ -148,10 +152,11 @@ def pieces_of(texts: list[bytes], match: int) -> tuple[np.ndarray, ...]:
     grams = np.ndarray((size,), "<u8", data, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
     grams ^= grams >> np.uint64(29)
     grams *= np.uint64(0xBF58476D1CE4E5B9)
-    values = (grams & np.uint64(0xFFFFFFFFFF000000)) | np.arange(size, dtype="u8")
+    grams &= np.uint64(0xFFFFFFFFFF000000)
+    grams |= np.arange(size, dtype="u8")
     # Lowest value of each window from running minima of fixed blocks, forwards and backwards.
     padded = np.full(-(-size // span) * span, 2**64 - 1, "u8")
-    padded[:size] = values
+    padded[:size] = grams
     blocks = padded.reshape(-1, span)
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
@@ -175,7 +180,7 @@ def pieces_of(texts: list[bytes], match: int) -> tuple[np.ndarray, ...]:
     return owner[first], first - offset, after - first, core - first, cores.view("i8"), wholes.view("i8")
 
 
-def long_slices(rows: Iterator[tuple[int, bytes]], match: int, most: int = 4_000_000) -> Iterator[list[tuple[int, int, bytes]]]:
+def long_slices(rows: Iterator[tuple[int, bytes]], match: int, most: int = SLICE_BYTES) -> Iterator[list[tuple[int, int, bytes]]]:
     """(row, offset, bytes) in lists of about ``most`` bytes; longer texts are cut so that every window is in one part."""
     held, size = [], 0
     for row, text in rows:
@@ -190,6 +195,20 @@ def long_slices(rows: Iterator[tuple[int, bytes]], match: int, most: int = 4_000
         yield held
 
 
+def with_cores(pieces: DataFrame, cores: DataFrame) -> DataFrame:
+    """Pieces whose core is in ``cores``, with its ``alike``.
+
+    There are at most 1 / ``HOT_SHARE`` hot cores, a list small enough for every task. Their pieces are
+    dealt over ``SPREAD`` groups, and each group gets its own copy of the core.
+    """
+    total = cores.agg(F.sum("pieces")).first()[0] or 0
+    hot = F.col("pieces") > F.lit(total * HOT_SHARE)
+    hot_cores = F.broadcast(cores.where(hot).select("core", F.lit(SPREAD).alias("groups")))
+    dealt = pieces.join(hot_cores, "core", "left").withColumn("group", F.pmod(F.xxhash64("row", "start"), F.coalesce("groups", F.lit(1)))).drop("groups")
+    copies = cores.select("core", "alike", F.explode(F.sequence(F.lit(0).cast("long"), F.when(hot, SPREAD - 1).otherwise(0).cast("long"))).alias("group"))
+    return dealt.join(copies, ["core", "group"]).drop("group")
+
+
 def repeated_spans(documents: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
     """(row, spans): stretches of each (row, text) that strings of ``match`` bytes occurring twice cover."""
     spread = reaches(match) - 1
@@ -204,8 +223,8 @@ def repeated_spans(documents: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c.astype(k)) for c, k in zip(columns, kinds, strict=True)], ["row", "start", "windows", "reach", "core", "whole"])
 
     pieces = staged(documents.select("row", "text").mapInArrow(cut, PIECE_SCHEMA), "passage-pieces")
-    cores = pieces.groupBy("core").agg(F.count("*").alias("pieces"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("pieces > 1")
-    repeated = staged(pieces.join(cores.select("core", (F.col("low") == F.col("high")).alias("alike")), "core"), "passage-repeats")
+    cores = staged(pieces.groupBy("core").agg(F.count("*").alias("pieces"), (F.min("whole") == F.max("whole")).alias("alike")).where("pieces > 1"), "passage-cores")
+    repeated = staged(with_cores(pieces, cores), "passage-repeats")
     alike = repeated.where("alike").select("row", "start", (F.col("start") + F.col("windows") + (match - 1)).alias("end"))
 
     # One piece stands for all that are alike; only its text is fetched.
