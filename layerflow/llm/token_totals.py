@@ -16,12 +16,12 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from layerflow.llm import byte_bpe
-from layerflow.session import new_work_dir
-from layerflow.sources.tables import read_table
 
 KEYS = ("source", "lang", "tokenizer")
+COUNTS_TYPE = ArrayType(StructType().add("tokenizer", StringType()).add("new_tokens", LongType()))
 DELTA_SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long"
 
 
@@ -77,29 +77,34 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.load_vocabulary(path).ranks, special_tokens={})
 
 
-def count_column(text: Column, path: str) -> Column:
-    """Number of tokens of a whole text by the rank file at ``path``; null counts as empty."""
+def counts_column(text: Column, rank_files: dict[str, str]) -> Column:
+    """Number of tokens of a whole text by each rank file: an array of (tokenizer, new_tokens). Null counts as empty."""
 
-    @arrow_udf("long")
+    @arrow_udf(COUNTS_TYPE)
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = byte_bpe.WordCache(_encoding(path).encode_ordinary)
-        for texts in batches:
-            yield pa.array([len(cache.text_ids(text)) // 4 if text else 0 for text in texts.to_pylist()], pa.int64())
+        caches = {name: byte_bpe.WordCache(_encoding(path).encode_ordinary) for name, path in rank_files.items()}
+        kind = pa.list_(pa.struct([("tokenizer", pa.string()), ("new_tokens", pa.int64())]))
+        for batch in batches:
+            rows = []
+            for one in batch:
+                text = one.as_py() or ""
+                rows.append([{"tokenizer": name, "new_tokens": len(cache.text_ids(text)) // 4} for name, cache in caches.items()])
+            yield pa.array(rows, kind)
 
     return count(text)
 
 
 def inserts(documents: DataFrame, rank_files: dict[str, str]) -> DataFrame:
-    """Insert changes for every document and tokenizer version; ``rank_files`` maps versions to files."""
-    counts = [F.struct(F.lit(name).alias("tokenizer"), count_column(F.col("text"), path).alias("new_tokens")) for name, path in rank_files.items()]
-    return documents.select("source", "lang", F.array(*counts).alias("counts")).select(
-        "source", "lang", F.inline("counts")).withColumn("old_tokens", F.lit(None).cast("long"))
+    """Insert changes for every document and tokenizer version; ``rank_files`` maps versions to files.
+
+    Other columns of ``documents`` stay, but for its text.
+    """
+    counted = documents.withColumn("_counts", counts_column(F.col("text"), rank_files)).drop("text", "tokenizer", "new_tokens", "old_tokens")
+    # An outer generator: the plain one makes Spark count every text a second time to drop empty arrays.
+    return counted.select("*", F.inline_outer("_counts")).drop("_counts").withColumn("old_tokens", F.lit(None).cast("long"))
 
 
-def corpus_token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token totals of all documents for the English and the multilingual byte-level vocabulary."""
+def vocabularies(tokenizer_dir: str | None = None) -> dict[str, str]:
+    """The English and the multilingual byte-level vocabulary by name."""
     english = byte_bpe.rank_file(tokenizer_dir)
-    versions = {"byte_bpe_50k": english, "byte_bpe_multi_50k": english.replace("byte_bpe_50k", "byte_bpe_multi_50k")}
-    totals = TokenTotals(spark, new_work_dir(spark, "token-totals"))
-    totals.commit("initial load", inserts(read_table(spark, data_dir, "documents"), versions))
-    return totals.totals()
+    return {"byte_bpe_50k": english, "byte_bpe_multi_50k": english.replace("byte_bpe_50k", "byte_bpe_multi_50k")}

@@ -98,3 +98,14 @@ def test_one_long_vector_does_not_blur_the_graph(spark):
     np.fill_diagonal(scores, -np.inf)
     hits = [len(found[i] & set(np.argsort(-scores[i])[:10].tolist())) / 10 for i in range(1, 600)]
     assert np.mean(hits) > 0.95
+
+
+def test_inserted_counts(spark):
+    files = token_totals.vocabularies()
+    texts = [None, "", "Hello  there,\nworld 123", "é漢🙂" * 50, "Hello  there,\nworld 123"]
+    docs = spark.createDataFrame([("s", "en", t, i, "x") for i, t in enumerate(texts)], "source string, lang string, text string, doc_id long, tokenizer string")
+    rows = token_totals.inserts(docs, files).collect()
+    assert len(rows) == len(texts) * len(files)
+    for r in rows:
+        assert r.old_tokens is None
+        assert r.new_tokens == len(token_totals._encoding(files[r.tokenizer]).encode_ordinary(texts[r.doc_id] or ""))
