@@ -53,21 +53,11 @@ def structure(lines: DataFrame, feeds: list[FeedSpec]) -> DataFrame:
     )
 
 
-def route(structured: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split structured lines into (valid, rejects); rejects keep the line text."""
-    return structured.where("valid"), structured.where(~F.col("valid"))
-
-
 def raw_records(lines: DataFrame, feeds: list[FeedSpec]) -> DataFrame:
     """Valid lines of every mapped feed, no gate: object_name, file_path, line_no, value, fields."""
     return structure(lines, feeds).where("valid").select(OBJECT, "file_path", "line_no", "value", "fields")
 
 
-def stamp_lineage(df: DataFrame, batch_id: str) -> DataFrame:
-    """Add the base file name ``fl_nm`` and the ``batch_id`` of the run."""
-    return df.withColumn("fl_nm", F.regexp_extract("file_path", "[^/]*$", 0)).withColumn("batch_id", F.lit(batch_id))
-
-
 # ---------------------------------------------------------------------------------------------
 # The gate
 # ---------------------------------------------------------------------------------------------

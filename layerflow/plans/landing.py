@@ -10,9 +10,7 @@ from layerflow.operators.records import (
     OBJECT,
     UNIT,
     fields_expr,
-    file_ranks,
     gate_units,
-    passing_records,
     structure,
     width_expr,
 )
@@ -130,25 +128,6 @@ def unbalanced_quote_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select(OBJECT, "file_path", "line_no", quotes.cast("int").alias("quotes")).where(F.col("quotes") % 2 == 1)
 
 
-def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw records of feeds that pass one gate over all their lines (file mode ignored).
-
-    Repeated lines stay repeated; rows do not depend on file order or partitioning.
-    """
-    feeds = load_catalog(spark, data_dir).mapped()
-    s = structure(landing_lines(spark, data_dir), feeds)
-    return passing_records(s, feeds, mode="ALL").select(OBJECT, "file_path", "line_no", "fields")
-
-
-def load_raw_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw records of every file that passes its own gate, with the file's position among its feed's files."""
-    feeds = load_catalog(spark, data_dir).mapped()
-    s = structure(landing_lines(spark, data_dir), feeds)
-    records = passing_records(s, feeds, mode="SEQ").select(OBJECT, "file_path", "line_no", "fields")
-    ranks = file_ranks(landing_files(spark, data_dir)).select("file_path", "file_rank")
-    return records.join(ranks, "file_path", "left").select(OBJECT, "file_path", "line_no", "fields", "file_rank")
-
-
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the landing queries return, used by the tests.
 # ---------------------------------------------------------------------------------------------
@@ -227,26 +206,3 @@ UNBALANCED_QUOTE_LINES_SQL = """
 SELECT object_name, file_path, line_no, CAST(length(value) - length(replace(value, '"', '')) AS INTEGER) AS quotes
 FROM landing_lines WHERE (length(value) - length(replace(value, '"', ''))) % 2 = 1
 """
-
-LOAD_RAW_SQL = f"""
-WITH {STRUCTURED_CTES},
-units AS (
-  SELECT object_name FROM structured GROUP BY 1
-  HAVING count(*) > 0 AND 100 * count(*) FILTER (WHERE valid) >= any_value(threshold_limit) * count(*)
-)
-SELECT object_name, file_path, line_no, fields FROM structured JOIN units USING (object_name) WHERE valid
-"""
-
-LOAD_RAW_PER_FILE_SQL = f"""
-WITH {STRUCTURED_CTES},
-units AS (
-  SELECT file_path FROM structured GROUP BY 1
-  HAVING count(*) > 0 AND 100 * count(*) FILTER (WHERE valid) >= any_value(threshold_limit) * count(*)
-),
-ranks AS (
-  SELECT file_path, CAST(row_number() OVER (PARTITION BY object_name ORDER BY modification_time, file_path) AS INTEGER) AS file_rank
-  FROM landing_files
-)
-SELECT object_name, file_path, line_no, fields, file_rank
-FROM structured JOIN units USING (file_path) LEFT JOIN ranks USING (file_path) WHERE valid
-"""

@@ -35,27 +35,6 @@ def refined_frame(lines: DataFrame, feeds: list[FeedSpec]) -> DataFrame:
     )
 
 
-def load_refined(spark: SparkSession, data_dir: str, catalog: Catalog | None = None) -> DataFrame:
-    """Quality verdict of every record that reached the refined layer.
-
-    Raw records come from the gate of each feed's file mode (per file for SEQ, per feed for ALL).
-    Each record gets its failed columns and messages ('' and 'VALID' when clean) and its refined
-    fields as a map; clean rows carry normalised dates. Feeds with conflicting quality rows or no
-    usable mapping are skipped.
-    """
-    catalog = catalog or load_catalog(spark, data_dir)
-    frame = refined_frame(landing_lines(spark, data_dir), catalog.checked())
-    return frame.select(
-        OBJECT,
-        "file_path",
-        "line_no",
-        "is_clean",
-        "error_col",
-        "error_description",
-        F.map_from_arrays("names", "values").alias("fields"),
-    )
-
-
 # Feeds and the columns holding their amount and business date, for the revenue report.
 AMOUNT_COLUMNS = {
     "card_txn": ("amount", "txn_ts"),

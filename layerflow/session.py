@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +42,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/layerflow/{purpose}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_work_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A fresh folder under the work root that goes when the block ends; nothing read later may lie in it."""
+    path = new_work_dir(spark, purpose)
+    try:
+        yield path
+    finally:
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def cut_lineage(df):
     """Materialise ``df`` reliably and return a frame reading it back, for iterative jobs.
 

@@ -7,7 +7,8 @@ from collections import defaultdict
 
 import pytest
 
-from layerflow.plans.refined import AMOUNT_COLUMNS, clean_amount_by_year, load_refined
+from layerflow.plans.layers import load_refined
+from layerflow.plans.refined import AMOUNT_COLUMNS, clean_amount_by_year
 from tests import bruteforce
 from tests.conftest import data_root
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from layerflow.plans import audit, landing, messages
+from layerflow.plans import audit, layers, messages
 from layerflow.streaming import audit_state, raw_ingest
 from layerflow.streaming import messages as streams
 from tests.compare import diff, duck, duck_rows, spark_rows
@@ -16,7 +16,7 @@ from tests.conftest import data_root
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_raw_ingest_equals_per_file_load(spark, folder):
     d = os.path.join(data_root(), folder)
-    got, want = spark_rows(raw_ingest.stream_raw_ingest(spark, d)), spark_rows(landing.load_raw_per_file(spark, d))
+    got, want = spark_rows(raw_ingest.stream_raw_ingest(spark, d)), spark_rows(layers.load_raw_per_file(spark, d))
     assert got == want, diff(got, want)
 
 
