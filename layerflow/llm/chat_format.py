@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -49,10 +48,6 @@ def marked_turns(turns: list[Turn]) -> str:
     return "".join(f"{TURN_START}{escape(role).replace(NEW_LINE, ESCAPED_LINE)}\n{escape(text)}{TURN_END}" for role, text in turns)
 
 
-# Templates that render every turn by itself, whatever stands before it.
-INDEPENDENT_TEMPLATES = (marked_turns,)
-
-
 @dataclass(frozen=True)
 class Span:
     """What one turn adds to the output, and where its own text lies in that."""
@@ -62,11 +57,18 @@ class Span:
     text_end: int
 
 
-def locate(template: Template, before: list[Turn], turn: Turn) -> Span:
-    """Compare the output with and without ``turn``, then its text with probes that differ at both ends."""
-    earlier, whole = template(before) if before else "", template([*before, turn])
+def locate(template: Template, before: list[Turn], turn: Turn, earlier: str | None = None, learned: bool = True) -> Span:
+    """Compare the output for ``before`` (``earlier``, if at hand) with the one that ``turn`` is added to.
+
+    The text of a ``learned`` turn is then found with probes that differ from it at both ends.
+    """
+    if earlier is None:
+        earlier = template(before) if before else ""
+    whole = template([*before, turn])
     if not whole.startswith(earlier):
         raise HistoryRewritten(f"adding a {turn[0]} turn changed the turns before it")
+    if not learned:
+        return Span(whole[len(earlier) :], 0, 0)
     role, text = turn
     bare = template([*before, (role, "")])
     shown = len(whole) - len(bare)
@@ -79,30 +81,29 @@ def locate(template: Template, before: list[Turn], turn: Turn) -> Span:
 
 
 def format_conversations(turns: DataFrame, template: Template = marked_turns, conversation: str = "conv_id", order: str = "turn",
-                         independent: bool | None = None) -> DataFrame:
+                         independent: bool = False) -> DataFrame:
     """One row per turn: its position from 0, role, text, what it adds to the output, and its loss span.
 
     Joining ``formatted`` by position gives the conversation. The loss span (start and length within
     ``formatted``) covers assistant texts and is empty for others. Null roles and texts count as
     empty; null turn numbers come first, ties go by role and text, repeated rows are turns of their
-    own. The template gets to see all turns before the one it adds. Only with one that renders every turn
-    by itself, which ``independent`` states, are turns rendered alone; a conversation may then be longer
-    than a task's memory. By default that holds for ``INDEPENDENT_TEMPLATES``.
+    own. The template renders every opening of a conversation, so a task holds the conversation and its
+    output. For templates that render each turn by itself, ``independent`` leaves out the turns before the
+    one that is added: it saves time on very long conversations, but can't notice a rewritten history.
     """
-    context_turns = 0 if (template in INDEPENDENT_TEMPLATES if independent is None else independent) else None
-
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, position, before = object(), 0, deque(maxlen=context_turns)
+        current, position, before, earlier = object(), 0, [], ""
         for batch in batches:
             rows = []
             for key, role, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if key != current:
-                    current, position = key, 0
-                    before.clear()
-                span = locate(template, list(before), (role, text))
+                    current, position, before, earlier = key, 0, [], ""
                 learned = role == "assistant"
-                rows.append((key, position, role, text, span.formatted, span.text_start, span.text_end - span.text_start if learned else 0))
-                before.append((role, text))
+                span = locate(template, before, (role, text), earlier, learned)
+                rows.append((key, position, role, text, span.formatted, span.text_start, span.text_end - span.text_start))
+                if not independent:
+                    before.append((role, text))
+                    earlier += span.formatted
                 position += 1
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
                 zip(*rows, strict=True) if rows else [[]] * 7,
