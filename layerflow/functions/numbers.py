@@ -16,6 +16,12 @@ def plain_decimal(c: Column, type_name: str = "decimal(18,2)") -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(type_name))
 
 
+def signed_decimal(c: Column, type_name: str = "decimal(18,2)") -> Column:
+    """Like ``plain_decimal``, but a '+' may stand in front too."""
+    t = java_trim(c)
+    return F.when(t.rlike("\\A[+-]?[0-9]+(\\.[0-9]+)?\\z"), t.try_cast(type_name))
+
+
 def to_decimal(c: Column, type_name: str = "decimal(18,2)") -> Column:
     """Text cast to a decimal, rounded half up, exponent accepted; NULL when it does not cast."""
     return java_trim(c).try_cast(type_name)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerflow.functions.text import java_trim
-from layerflow.operators.records import OBJECT, raw_records
+from layerflow.operators.quality import annotate
+from layerflow.operators.records import OBJECT, passing_records, raw_records, structure
 from layerflow.plans.sql_parts import MASTER_RECORDS_CTE, STRUCTURED_CTES, jtrim
+from layerflow.session import new_work_dir
 from layerflow.sources.catalog import load_catalog
 from layerflow.sources.tables import landing_files, landing_lines
 
@@ -69,6 +71,30 @@ def merge_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return both.groupBy(OBJECT, "business_key").agg(w).select(OBJECT, "business_key", *[F.col(f"w.{c}").alias(c) for c in cols])
 
 
+def uncorrected_master_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master records that failed a quality check and that no later clean record of the same key replaces.
+
+    Records without a usable key are never corrected. Every record is checked once and staged; a key's
+    last clean record, one row per key, then tells which failures came after it.
+    """
+    feeds = [f for f in load_catalog(spark, data_dir).checked() if f.name in MASTER_FEEDS]
+    if not feeds:
+        return spark.createDataFrame([], "object_name string, file_path string, line_no bigint, business_key string, error_col string, error_description string")
+    key = java_trim(F.get(F.col("fields"), 0))
+    checked = annotate(passing_records(structure(landing_lines(spark, data_dir), feeds), feeds), feeds).select(
+        OBJECT, "file_path", "line_no", F.when(key.rlike("\\A[0-9]+\\z"), key).alias("business_key"), "error_col", "error_description", "is_clean")
+    stage = new_work_dir(spark, "checked-masters")
+    checked.write.partitionBy("is_clean").parquet(stage)
+    staged = spark.read.schema(checked.schema).parquet(stage)
+    place = F.struct("modification_time", "file_path", "line_no")
+    files = landing_files(spark, data_dir)
+    in_file = staged.where(F.col("is_clean") & F.col("business_key").isNotNull()).groupBy(OBJECT, "business_key", "file_path").agg(F.max("line_no").alias("line_no"))
+    corrected = _with_file_time(in_file, files).groupBy(OBJECT, "business_key").agg(F.max(place).alias("corrected"))
+    failures = _with_file_time(staged.where(~F.col("is_clean")), files)
+    left = failures.join(corrected, [OBJECT, "business_key"], "left").where(F.col("corrected").isNull() | (F.col("corrected") < place))
+    return left.select(OBJECT, "file_path", "line_no", "business_key", "error_col", "error_description")
+
+
 def scd2_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history: a new version whenever a key's attributes differ from its previous record.
 
