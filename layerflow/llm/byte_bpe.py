@@ -292,7 +292,8 @@ def decode_column(ids: Column, path: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = load_vocabulary(path).tokens
         table = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
-        for lists in batches:
+        parts = []
+        for lists, last in small_slices(batches, 4_000_000):
             # Taking tokens by id lays their bytes end to end; a document is one stretch of them.
             taken = table.take(lists.flatten())
             if taken.null_count:
@@ -302,7 +303,10 @@ def decode_column(ids: Column, path: str) -> Column:
             ends = sizes[np.concatenate([[0], np.cumsum(counts)])].astype("i4")
             data = taken.buffers()[2] or pa.py_buffer(b"")
             whole = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends.tobytes()), data])
-            yield pa.array(whole.to_pylist(), pa.binary(), mask=lists.is_null().to_numpy(False)) if lists.null_count else whole
+            parts.append(pa.array(whole.to_pylist(), pa.binary(), mask=lists.is_null().to_numpy(False)) if lists.null_count else whole)
+            if last:
+                yield pa.concat_arrays(parts)
+                parts = []
 
     return decode(ids)
 
