@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from layerflow.plans import audit, layers, messages
 from layerflow.streaming import audit_state, raw_ingest
@@ -20,6 +21,21 @@ def test_raw_ingest_equals_per_file_load(spark, folder):
     assert got == want, diff(got, want)
 
 
+def test_files_may_be_spread_over_micro_batches_and_runs(spark, tmp_path):
+    source, d = os.path.join(data_root(), "odd"), str(tmp_path / "data")
+    for table in ("feed_config", "source_mappings", "quality_rules", "derivation_rules", "landing_files"):
+        spark.read.parquet(f"{source}/{table}.parquet").write.parquet(f"{d}/{table}.parquet")
+    # Every file's lines are dealt over four pieces; the stream stops after two of them and goes on later.
+    lines = spark.read.parquet(f"{source}/landing_lines.parquet").withColumn("piece", F.pmod(F.xxhash64("file_path", "line_no"), F.lit(4)))
+    work = str(tmp_path / "work")
+    for pieces in ((0, 1), (2, 3)):
+        for piece in pieces:
+            lines.where(F.col("piece") == piece).drop("piece").coalesce(1).write.mode("append").parquet(f"{d}/landing_lines.parquet")
+        result = raw_ingest.stream_raw_ingest(spark, d, max_files_per_trigger=1, work_dir=work)
+    got, want = spark_rows(result), spark_rows(layers.load_raw_per_file(spark, source))
+    assert got == want, diff(got, want)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_audit_state_equals_batch(spark, folder):
     d = os.path.join(data_root(), folder)
