@@ -100,9 +100,3 @@ def latest_entities(messages: DataFrame, keep_deletes: bool = False) -> DataFram
         F.col("w.merged_into").alias("merged_into"),
     )
     return out if keep_deletes else out.where(F.col("msg_type") != "DELETE")
-
-
-def quarantined(messages: DataFrame) -> DataFrame:
-    """Deliveries that cannot update the entity table, with their reason."""
-    m = with_payload(drop_redeliveries(messages))
-    return m.withColumn("reason", bad_reason(F.col("ok"))).where(F.col("reason").isNotNull()).drop("_json", "ok")

@@ -10,6 +10,7 @@ from layerflow.operators.quality import annotate
 from layerflow.operators.records import OBJECT, passing_records, raw_records, structure
 from layerflow.plans.sql_parts import MASTER_RECORDS_CTE, STRUCTURED_CTES, jtrim
 from layerflow.session import new_work_dir
+from layerflow.sinks.current_tables import current_version, write_version
 from layerflow.sources.catalog import load_catalog
 from layerflow.sources.tables import landing_files, landing_lines
 
@@ -44,19 +45,30 @@ def keyed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current master table: per feed and key the last record by file time, file path, line number.
+CURRENT_SCHEMA = "object_name string, business_key string, modification_time timestamp_ntz, file_path string, line_no bigint, fields array<string>"
+
+
+def latest_records(masters: DataFrame, files: DataFrame) -> DataFrame:
+    """Per feed and key the last record by file time, file path and line number, with its file's time.
 
     Records are first reduced to the last one per (key, file) before the file times are joined, so
     the join carries at most one row per key and file.
     """
-    m = master_records(spark, data_dir)
-    per_file = m.groupBy(OBJECT, "business_key", "file_path").agg(F.max(F.struct("line_no", "fields")).alias("r"))
-    timed = _with_file_time(per_file, landing_files(spark, data_dir))
-    latest = timed.groupBy(OBJECT, "business_key").agg(
-        F.max(F.struct("modification_time", "file_path", F.col("r.line_no").alias("line_no"), F.col("r.fields").alias("fields"))).alias("w")
-    )
-    return latest.select(OBJECT, "business_key", F.col("w.file_path").alias("file_path"), F.col("w.line_no").alias("line_no"), F.col("w.fields").alias("fields"))
+    per_file = masters.groupBy(OBJECT, "business_key", "file_path").agg(F.max(F.struct("line_no", "fields")).alias("r"))
+    place = F.struct("modification_time", "file_path", F.col("r.line_no").alias("line_no"), F.col("r.fields").alias("fields"))
+    return _with_file_time(per_file, files).groupBy(OBJECT, "business_key").agg(F.max(place).alias("w")).select(OBJECT, "business_key", "w.*")
+
+
+def upsert_latest_records(spark: SparkSession, data_dir: str, root: str | None = None, load: int = 0) -> DataFrame:
+    """Merge the master records of ``data_dir`` into the current table under ``root`` and return that table.
+
+    ``load`` numbers the loads of one table; by default the table is a new one. Merging the same records
+    again changes nothing.
+    """
+    root = root or new_work_dir(spark, "current-masters")
+    incoming = latest_records(master_records(spark, data_dir), landing_files(spark, data_dir))
+    write_version(merge_current(current_version(spark, root, CURRENT_SCHEMA, load), incoming), root, load)
+    return current_version(spark, root, CURRENT_SCHEMA).drop("modification_time")
 
 
 def merge_current(current: DataFrame, incoming: DataFrame) -> DataFrame:

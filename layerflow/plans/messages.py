@@ -20,6 +20,8 @@ from layerflow.operators.messages import (
     with_payload,
 )
 from layerflow.plans.sql_parts import jtrim
+from layerflow.session import new_work_dir
+from layerflow.sinks.current_tables import merge_messages, merged_messages
 from layerflow.sources.tables import fabric_messages
 
 
@@ -44,8 +46,13 @@ def malformed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_fabric_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current entity table: latest good message per entity, deletes removed."""
-    return latest_entities(fabric_messages(spark, data_dir))
+    """Merge all deliveries into an entity table, set bad ones aside, and return the entities that exist.
+
+    Merging the same deliveries again changes nothing.
+    """
+    root = new_work_dir(spark, "entities")
+    merge_messages(fabric_messages(spark, data_dir), root, 0)
+    return latest_entities(merged_messages(spark, root))
 
 
 DEFAULT_SNAPSHOT = dt.datetime(2026, 4, 1)
@@ -248,7 +255,6 @@ def sink_partitioned_table(spark: SparkSession, data_dir: str, split_at: dt.date
     Load 1 (inserted before ``split_at``) creates the table; load 2 overwrites dynamically. The
     table is returned as read back.
     """
-    from layerflow.session import new_work_dir
     from layerflow.sinks.writers import write_table
 
     path = new_work_dir(spark, "sink_partitioned_table")

@@ -10,33 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from layerflow.operators.messages import (
-    CONTENT_COLUMNS,
-    DELIVERY_ID,
-    ENTITY_COLUMNS,
-    INSERTED,
-    MESSAGE_COLUMNS,
-    bad_reason,
-    drop_redeliveries,
-    entity_key,
-    latest_entities,
-    with_payload,
-)
+from layerflow.operators.messages import CONTENT_COLUMNS, DELIVERY_ID, INSERTED, MESSAGE_COLUMNS, latest_entities
 from layerflow.session import new_work_dir
-from layerflow.streaming.common import (
-    child_dirs,
-    latest_per_key,
-    path_exists,
-    read_batches,
-    run_to_end,
-    table_stream,
-    write_batch,
-)
+from layerflow.sinks.current_tables import MESSAGE_SCHEMA, merge_messages, merged_messages
+from layerflow.streaming.common import latest_per_key, read_batches, run_to_end, table_stream, write_batch
 
-MESSAGE_SCHEMA = (
-    "intgtn_fbrc_msg_id bigint, ins_gmt_ts timestamp_ntz, src_sys_cd string, msg_type string, entity_id string, "
-    "event_ts timestamp_ntz, seq_no bigint, amount string, currency string, merged_into string, payload string"
-)
 HORIZON = dt.timedelta(hours=24)
 
 
@@ -111,79 +89,15 @@ def windowed_message_counts(spark: SparkSession, data_dir: str, allowed_lateness
     return latest_per_key(rows, ["window_start", "msg_type"], ["deliveries"])
 
 
-ENTITY_STATE_SCHEMA = (
-    "entity_id string, seq_no bigint, event_ts timestamp_ntz, ins_gmt_ts timestamp_ntz, intgtn_fbrc_msg_id bigint, "
-    "msg_type string, payload string, amount string, merged_into string"
-)
-
+def stream_entity_upsert(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, work_dir: str | None = None) -> DataFrame:
+    """Keep the entity table current from the fabric stream; equals the batch ingest over the whole table.
 
-def upsert_entities(batch: DataFrame, table_root: str, quarantine_root: str, batch_id: int) -> None:
-    """Merge one micro-batch into the entity table: newer versions replace older ones, deletes stay as tombstones.
-
-    Each batch writes a complete new version of the table under its batch id; re-running a batch
-    rewrites the same version, so a restart repeats nothing.
+    Given the ``work_dir`` of an earlier call, the stream goes on where that one stopped.
     """
-    spark = batch.sparkSession
-    m = with_payload(drop_redeliveries(batch))
-    write_batch(m.withColumn("reason", bad_reason(F.col("ok"))).where(F.col("reason").isNotNull()).drop("_json", "ok"),
-                quarantine_root, batch_id)
-    good = m.where(bad_reason(F.col("ok")).isNull()).select(
-        entity_key(F.col("entity_id")).alias("entity_id"), "seq_no", "event_ts", INSERTED, DELIVERY_ID,
-        "msg_type", "payload", "amount", "merged_into",
-    )
-    previous = _latest_version(spark, table_root, batch_id)
-    both = good if previous is None else good.unionByName(previous)
-    order = ["seq_no", "event_ts", INSERTED, DELIVERY_ID, "msg_type", "payload", "amount", "merged_into"]
-    merged = both.groupBy("entity_id").agg(F.max(F.struct(*order)).alias("w")).select(
-        "entity_id", *[F.col(f"w.{c}").alias(c) for c in order]
-    )
-    merged.write.mode("overwrite").parquet(f"{table_root}/version={batch_id}")
-
-
-def _latest_version(spark: SparkSession, table_root: str, before: int):
-    """The newest complete table version written by an earlier micro-batch, or None."""
-    versions = sorted(
-        int(name.split("=", 1)[1])
-        for name in child_dirs(spark, table_root)
-        if name.startswith("version=") and path_exists(spark, f"{table_root}/{name}/_SUCCESS")
-    )
-    versions = [v for v in versions if v < before]
-    if not versions:
-        return None
-    return spark.read.schema(ENTITY_STATE_SCHEMA).parquet(f"{table_root}/version={versions[-1]}")
-
-
-def stream_entity_upsert(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the entity table current from the fabric stream; equals the batch ingest over the whole table."""
-    out = new_work_dir(spark, "stream_entity_upsert")
+    root = work_dir or new_work_dir(spark, "stream_entity_upsert")
     stream = table_stream(spark, data_dir, "fabric_messages", max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, bid: upsert_entities(df, f"{out}/entities", f"{out}/quarantine", bid)
-    )
-    run_to_end(writer, f"{out}/_checkpoint")
-    state = _latest_version(spark, f"{out}/entities", 1 << 62)
-    if state is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in ENTITY_COLUMNS))
-    return entity_view(state)
-
-
-def entity_view(state: DataFrame) -> DataFrame:
-    """The entity table as users read it: winners that are not deletes, payload fields flattened."""
-    from layerflow.functions.json import strict_json, typed_field
-    from layerflow.functions.numbers import plain_decimal
-
-    v = strict_json(F.col("payload"))
-    return state.where(F.col("msg_type") != "DELETE").select(
-        "entity_id", "seq_no", "event_ts", "msg_type",
-        typed_field(v, "$.name", "string").alias("name"),
-        typed_field(v, "$.segment", "string").alias("segment"),
-        typed_field(v, "$.country", "string").alias("country"),
-        plain_decimal(F.col("amount")).alias("amount"),
-        "merged_into",
-    )
-
-
-__all__ = ["stream_message_dedup", "windowed_message_counts", "stream_entity_upsert", "latest_entities"]
+    run_to_end(stream.writeStream.foreachBatch(lambda batch, number: merge_messages(batch, root, number)), f"{root}/_checkpoint")
+    return latest_entities(merged_messages(spark, root))
 
 
 STREAM_MESSAGE_DEDUP_SQL = """
