@@ -80,11 +80,6 @@ def failure_rows(records: DataFrame, feeds: list[FeedSpec], refined_only: bool =
     )
 
 
-def split_clean(annotated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows without the error columns, error rows with them)."""
-    return annotated.where("is_clean").drop("error_col", "error_description"), annotated.where(~F.col("is_clean"))
-
-
 def normalized_fields(feeds: Iterable[FeedSpec], refined_only: bool = True) -> Column:
     """Fields with each listed date column of clean rows rewritten to ``yyyy-MM-dd HH:mm:ss``.
 

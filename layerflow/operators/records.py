@@ -97,16 +97,6 @@ def gate_units(structured: DataFrame, feeds: list[FeedSpec], mode: str | None =
     )
 
 
-def gated(structured: DataFrame, feeds: list[FeedSpec], mode: str | None = None) -> DataFrame:
-    """Structured lines with ``unit_file`` and ``passed`` (their unit's verdict).
-
-    The verdict table has one row per unit; adaptive execution broadcasts it when its measured size
-    allows, else it is a sort-merge join whose skewed partitions AQE splits.
-    """
-    units = gate_units(structured, feeds, mode).select(OBJECT, UNIT, "passed")
-    return structured.withColumn(UNIT, unit_expr(feeds, mode)).join(units, [OBJECT, UNIT], "inner")
-
-
 def passing_records(structured: DataFrame, feeds: list[FeedSpec], mode: str | None = None) -> DataFrame:
     """Valid lines of units that pass the gate (a semi join against the passing units)."""
     units = gate_units(structured, feeds, mode).where("passed").select(OBJECT, UNIT)

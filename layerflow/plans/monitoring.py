@@ -3,7 +3,7 @@ and derivation checks before a load."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerflow.functions.text import by_key, count_char, java_trim, split_fields
@@ -20,8 +20,10 @@ def anomalous_files(spark: SparkSession, data_dir: str, threshold: float = 3.5)
     """Files whose size, reject share, off-width share or lateness is unusual for their feed.
 
     Each metric is scored against the feed's own history with a robust z-score (distance from the
-    median in units of 1.4826 x median absolute deviation); a file is flagged when any score exceeds
-    ``threshold``. Lines are reduced to one row per file before anything is joined.
+    median in units of 1.4826 x median absolute deviation, or of the metric's smallest spread worth
+    noticing); a file is flagged when any score exceeds ``threshold``. Every listed file gets a row: files
+    without lines, and feeds without one clear mapping, are judged by the metrics they have. Lines are
+    reduced to one row per file before anything is joined.
     """
     feeds = load_catalog(spark, data_dir).mapped()
     s = structure(landing_lines(spark, data_dir), feeds)
@@ -33,10 +35,13 @@ def anomalous_files(spark: SparkSession, data_dir: str, threshold: float = 3.5)
     files = landing_files(spark, data_dir).withColumn(
         "lag_hours", hours_between(business_date(F.col("file_path"), F.col(OBJECT)).cast("timestamp_ntz"), F.col("modification_time"))
     )
-    prof = files.join(per_file.drop(OBJECT), "file_path").select(
+    prof = files.join(per_file.drop(OBJECT), "file_path", "left").select(
         OBJECT, "file_path", F.col("size_bytes").cast("double").alias("size_bytes"), "reject_share", "off_width_share", "lag_hours"
     )
-    metrics = ["size_bytes", "reject_share", "off_width_share", "lag_hours"]
+    # Feeds whose files hardly differ would otherwise make any difference look huge.
+    least_spread = {"size_bytes": F.greatest(F.col("size_bytes_med") * 0.05, F.lit(100.0)), "reject_share": F.lit(0.01),
+                    "off_width_share": F.lit(0.01), "lag_hours": F.lit(1.0)}
+    metrics = list(least_spread)
     med = prof.groupBy(OBJECT).agg(*[F.percentile_approx(m, 0.5, 10_000).alias(f"{m}_med") for m in metrics])
     dev = prof.join(med, OBJECT)
     mad = dev.groupBy(OBJECT).agg(
@@ -44,13 +49,8 @@ def anomalous_files(spark: SparkSession, data_dir: str, threshold: float = 3.5)
     )
     scored = dev.join(mad, OBJECT)
     for m in metrics:
-        spread = F.col(f"{m}_mad") * F.lit(1.4826)
-        scored = scored.withColumn(
-            f"{m}_z",
-            F.when(spread > 0, F.abs(F.col(m) - F.col(f"{m}_med")) / spread)
-            .when(F.col(m) != F.col(f"{m}_med"), F.lit(float("inf")))
-            .otherwise(F.lit(0.0)),
-        )
+        spread = F.greatest(F.col(f"{m}_mad") * F.lit(1.4826), least_spread[m])
+        scored = scored.withColumn(f"{m}_z", F.abs(F.col(m) - F.col(f"{m}_med")) / spread)
     reasons = F.filter(
         F.array(*[F.when(F.col(f"{m}_z") > threshold, F.lit(m)) for m in metrics]), lambda x: x.isNotNull()
     )
@@ -63,11 +63,11 @@ def anomalous_files(spark: SparkSession, data_dir: str, threshold: float = 3.5)
 
 
 def cluster_line_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Layout clusters of every landing line: guessed delimiter, quote-aware field count and value shape.
+    """Layout clusters of every landing line: guessed delimiter, quote-aware field count and kinds of values.
 
-    The delimiter is the candidate occurring most often in the line; the shape replaces digit runs
-    with '9' and letter runs with 'A', so lines of one layout share a shape. One row per feed and
-    cluster with its line and file counts and one example line.
+    The delimiter is the candidate occurring most often in the line. ``shape`` names the kind of each
+    field, so lines of one layout share it whatever they say. One row per feed and cluster with its line
+    and file counts and one example line.
     """
     lines = landing_lines(spark, data_dir)
     counts = [count_char(F.col("value"), d) if len(d) == 1 else
@@ -81,7 +81,13 @@ def cluster_line_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
         best_n = F.when(take, n).otherwise(best_n)
     with_delim = lines.withColumn("delimiter", best)
     fields = by_key(F.col("delimiter"), {d: split_fields(F.col("value"), d) for d in CANDIDATE_DELIMITERS}, F.array(F.col("value")))
-    shape = F.regexp_replace(F.regexp_replace(java_trim(F.col("value")), "[0-9]+", "9"), "\\p{L}+", "A")
+
+    def kind(field: Column) -> Column:
+        text = java_trim(field)
+        return F.when(text == "", "blank").when(text.rlike("\\A[+-]?[0-9][0-9,]*(\\.[0-9]+)?\\z"), "number").when(
+            text.rlike("\\A[0-9]{1,4}[-/.][0-9]{1,2}[-/.][0-9]{1,4}"), "date").otherwise("text")
+
+    shape = F.array_join(F.transform(fields, kind), ",")
     keyed = with_delim.select(
         OBJECT, "file_path", "value", F.coalesce("delimiter", F.lit("")).alias("delimiter"),
         F.size(fields).cast("int").alias("field_count"), shape.alias("shape"),
@@ -110,7 +116,7 @@ def forecast_feed_volume(spark: SparkSession, data_dir: str, horizon_days: int =
         F.avg("lines").alias("mean"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("days"),
     )
     factors = daily.join(fit, OBJECT).groupBy(OBJECT, "dow").agg(
-        (F.avg("lines") / F.first("mean")).alias("factor")
+        F.try_divide(F.avg("lines"), F.first("mean")).alias("factor")
     )
     resid = daily.join(fit, OBJECT).groupBy(OBJECT).agg(
         F.stddev(F.col("lines") - (F.coalesce("intercept", "mean") + F.coalesce("slope", F.lit(0.0)) * F.col("t"))).alias("sd")

@@ -100,13 +100,6 @@ def layers_of(load_type: str | None) -> tuple[str, ...]:
     return _LOAD_TYPES[key]
 
 
-def load_type_for(layers: tuple[str, ...]) -> str | None:
-    for name, value in _LOAD_TYPES.items():
-        if value == tuple(layers):
-            return name
-    return None
-
-
 # ---------------------------------------------------------------------------------------------
 # Rule-string readers. Tokens are used as written (no trimming), as the rule language defines.
 # ---------------------------------------------------------------------------------------------
