@@ -43,13 +43,14 @@ def _redelivery_filter(horizon: dt.timedelta):
     return step
 
 
-def stream_message_dedup(spark: SparkSession, data_dir: str, horizon: dt.timedelta = HORIZON) -> DataFrame:
+def stream_message_dedup(spark: SparkSession, data_dir: str, horizon: dt.timedelta = HORIZON, work_dir: str | None = None) -> DataFrame:
     """Pass on first deliveries; drop a message equal in content to one delivered at most ``horizon`` earlier.
 
     Keyed state holds the latest insert time per content and expires once the event-time watermark
-    passes it by the horizon, so state stays bounded by the messages of one horizon.
+    passes it by the horizon, so state stays bounded by the messages of one horizon. Given the
+    ``work_dir`` of an earlier call, the stream goes on where that one stopped.
     """
-    out = new_work_dir(spark, "stream_message_dedup")
+    out = work_dir or new_work_dir(spark, "stream_message_dedup")
     stream = (
         table_stream(spark, data_dir, "fabric_messages")
         .withColumn("_inserted", F.col(INSERTED).cast("timestamp"))
@@ -63,14 +64,15 @@ def stream_message_dedup(spark: SparkSession, data_dir: str, horizon: dt.timedel
     return read_batches(spark, f"{out}/kept", MESSAGE_SCHEMA).drop("microbatch")
 
 
-def windowed_message_counts(spark: SparkSession, data_dir: str, allowed_lateness: str = "2 hours") -> DataFrame:
+def windowed_message_counts(spark: SparkSession, data_dir: str, allowed_lateness: str = "2 hours", work_dir: str | None = None) -> DataFrame:
     """Hourly event-time counts by message type of deliveries at most ``allowed_lateness`` late.
 
     Deliveries later than that are written to a side output. Lateness is judged per delivery, not by a
     watermark, so one that runs far ahead closes no window for others; state is one count per hour and
-    type. Counts are emitted in update mode and the latest count per window is kept.
+    type. Counts are emitted in update mode and the latest count per window is kept. Given the
+    ``work_dir`` of an earlier call, the stream goes on where that one stopped.
     """
-    out = new_work_dir(spark, "windowed_message_counts")
+    out = work_dir or new_work_dir(spark, "windowed_message_counts")
     stream = table_stream(spark, data_dir, "fabric_messages").where(F.col("event_ts").isNotNull())
     lag_ok = F.col(INSERTED) <= F.col("event_ts") + F.expr(f"INTERVAL {allowed_lateness}")
     counted = stream.where(lag_ok)

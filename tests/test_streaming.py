@@ -62,3 +62,13 @@ def test_stream_matches_sql(spark, folder, query, sql):
     df = query(spark, d)
     got, want = spark_rows(df), duck_rows(duck(d), sql, df.columns)
     assert got == want, diff(got, want)
+
+
+def test_window_counts_go_on_after_a_stop(spark, tmp_path):
+    source, d, work = os.path.join(data_root(), "odd"), str(tmp_path / "data"), str(tmp_path / "work")
+    messages_ = spark.read.parquet(f"{source}/fabric_messages.parquet")
+    for half in (0, 1):
+        messages_.where(F.col("intgtn_fbrc_msg_id") % 2 == half).coalesce(1).write.mode("append").parquet(f"{d}/fabric_messages.parquet")
+        result = streams.windowed_message_counts(spark, d, work_dir=work)
+    got, want = spark_rows(result), duck_rows(duck(source), streams.WINDOWED_MESSAGE_COUNTS_SQL, result.columns)
+    assert got == want, diff(got, want)
