@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from layerflow.operators.messages import MESSAGE_COLUMNS, bad_reason, drop_redeliveries, entity_key, with_payload
 from layerflow.streaming.common import child_dirs, path_exists, write_batch
 
-MESSAGE_SCHEMA = (
-    "intgtn_fbrc_msg_id bigint, ins_gmt_ts timestamp_ntz, src_sys_cd string, msg_type string, entity_id string, "
-    "event_ts timestamp_ntz, seq_no bigint, amount string, currency string, merged_into string, payload string"
+CONTENT_SCHEMA = (
+    "src_sys_cd string, msg_type string, entity_id string, event_ts timestamp_ntz, seq_no bigint, amount string, "
+    "currency string, merged_into string, payload string"
 )
+MESSAGE_SCHEMA = f"intgtn_fbrc_msg_id bigint, ins_gmt_ts timestamp_ntz, {CONTENT_SCHEMA}"
 
 
 def current_version(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:

@@ -72,3 +72,21 @@ def test_window_counts_go_on_after_a_stop(spark, tmp_path):
         result = streams.windowed_message_counts(spark, d, work_dir=work)
     got, want = spark_rows(result), duck_rows(duck(source), streams.WINDOWED_MESSAGE_COUNTS_SQL, result.columns)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_first_deliveries_pass_whatever_the_order_of_arrival(spark, tmp_path, order):
+    source, d, work = os.path.join(data_root(), "odd"), str(tmp_path / "data"), str(tmp_path / "work")
+    messages_ = spark.read.parquet(f"{source}/fabric_messages.parquet")
+    # Made up for the test: one message is delivered again every 20 hours, so none of its repeats may pass.
+    again = messages_.orderBy("intgtn_fbrc_msg_id").limit(1).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(6)))).select(
+        (F.col("n") - 1000).cast("bigint").alias("intgtn_fbrc_msg_id"), F.expr("ins_gmt_ts + make_dt_interval(0, 20 * n)").alias("ins_gmt_ts"),
+        *messages_.columns[2:])
+    day = F.pmod(F.datediff("ins_gmt_ts", F.lit("2026-01-01")), F.lit(3))
+    for piece in order:
+        messages_.unionByName(again).where(day == piece).coalesce(1).write.mode("append").parquet(f"{d}/fabric_messages.parquet")
+        result = streams.stream_message_dedup(spark, d, work_dir=work)
+    con = duck(source)
+    con.execute(f"CREATE OR REPLACE VIEW fabric_messages AS SELECT * FROM read_parquet('{d}/fabric_messages.parquet/*.parquet')")
+    got, want = spark_rows(result), duck_rows(con, streams.STREAM_MESSAGE_DEDUP_SQL, result.columns)
+    assert got == want, diff(got, want)
