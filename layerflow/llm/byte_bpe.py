@@ -34,6 +34,8 @@ CACHE_WORD_CHARS = 64
 # Prefixes whose last token a vocabulary remembers across words, and pairs of neighbouring tokens it has judged.
 CACHE_PREFIXES = 400_000
 CACHE_PAIRS = 400_000
+# Bytes of texts or ids that are worked on, and handed back to Spark, at a time.
+SLICE_BYTES = 4_000_000
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -258,12 +260,39 @@ def ids_array(texts: pa.Array, cache: WordCache) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), values)
 
 
-def small_slices(arrays: Iterator[pa.Array], most_bytes: int = 16_000_000) -> Iterator[tuple[pa.Array, bool]]:
-    """Cut Arrow batches so that each slice holds about ``most_bytes``; True marks the last of a batch."""
+def small_slices(arrays: Iterator[pa.Array], most_bytes: int) -> Iterator[pa.Array]:
+    """Cut Arrow batches so that each slice holds about ``most_bytes``."""
     for array in arrays:
         step = max(1, int(len(array) * most_bytes / max(array.nbytes, 1)))
         for at in range(0, max(len(array), 1), step):
-            yield array.slice(at, step), at + step >= len(array)
+            yield array.slice(at, step)
+
+
+def encoded_slices(batches: Iterator[pa.Array], path: str, pattern: str = SPLIT_PATTERN) -> Iterator[pa.Array]:
+    """Lists of ids for batches of texts, handed on slice by slice so that no whole batch of them is held."""
+    vocabulary, split = load_vocabulary(path), regex.compile(pattern)
+    # Long words would fill the memory of prefixes with entries that no other word shares.
+    ids = lambda word: vocabulary.word_ids(word) if len(word) <= CACHE_WORD_CHARS else PrefixTable(vocabulary, word).ids()
+    cache = WordCache(lambda part: [i for word in split.findall(part) for i in ids(word.encode())])
+    for texts in small_slices(batches, SLICE_BYTES):
+        yield ids_array(texts, cache)
+
+
+def decoded_slices(batches: Iterator[pa.Array], path: str) -> Iterator[pa.Array]:
+    """Bytes for batches of lists of ids, handed on slice by slice."""
+    tokens = load_vocabulary(path).tokens
+    table = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
+    for lists in small_slices(batches, SLICE_BYTES):
+        # Taking tokens by id lays their bytes end to end; a document is one stretch of them.
+        taken = table.take(lists.flatten())
+        if taken.null_count:
+            raise ValueError("an id is not in the vocabulary")
+        sizes = np.frombuffer(taken.buffers()[1], "i4", len(taken) + 1) if len(taken) else np.zeros(1, "i4")
+        counts = np.array([x or 0 for x in lists.value_lengths().to_pylist()], "i8")
+        ends = sizes[np.concatenate([[0], np.cumsum(counts)])].astype("i4")
+        data = taken.buffers()[2] or pa.py_buffer(b"")
+        whole = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends.tobytes()), data])
+        yield pa.array(whole.to_pylist(), pa.binary(), mask=lists.is_null().to_numpy(False)) if lists.null_count else whole
 
 
 def encode_column(text: Column, path: str, pattern: str = SPLIT_PATTERN) -> Column:
@@ -271,16 +300,7 @@ def encode_column(text: Column, path: str, pattern: str = SPLIT_PATTERN) -> Colu
 
     @arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary, split = load_vocabulary(path), regex.compile(pattern)
-        # Long words would fill the memory of prefixes with entries that no other word shares.
-        ids = lambda word: vocabulary.word_ids(word) if len(word) <= CACHE_WORD_CHARS else PrefixTable(vocabulary, word).ids()
-        cache = WordCache(lambda part: [i for word in split.findall(part) for i in ids(word.encode())])
-        parts = []
-        for texts, last in small_slices(batches):
-            parts.append(ids_array(texts, cache))
-            if last:
-                yield pa.concat_arrays(parts)
-                parts = []
+        yield from encoded_slices(batches, path, pattern)
 
     return encode(text)
 
@@ -290,23 +310,7 @@ def decode_column(ids: Column, path: str) -> Column:
 
     @arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = load_vocabulary(path).tokens
-        table = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
-        parts = []
-        for lists, last in small_slices(batches, 4_000_000):
-            # Taking tokens by id lays their bytes end to end; a document is one stretch of them.
-            taken = table.take(lists.flatten())
-            if taken.null_count:
-                raise ValueError("an id is not in the vocabulary")
-            sizes = np.frombuffer(taken.buffers()[1], "i4", len(taken) + 1) if len(taken) else np.zeros(1, "i4")
-            counts = np.array([x or 0 for x in lists.value_lengths().to_pylist()], "i8")
-            ends = sizes[np.concatenate([[0], np.cumsum(counts)])].astype("i4")
-            data = taken.buffers()[2] or pa.py_buffer(b"")
-            whole = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends.tobytes()), data])
-            parts.append(pa.array(whole.to_pylist(), pa.binary(), mask=lists.is_null().to_numpy(False)) if lists.null_count else whole)
-            if last:
-                yield pa.concat_arrays(parts)
-                parts = []
+        yield from decoded_slices(batches, path)
 
     return decode(ids)
 

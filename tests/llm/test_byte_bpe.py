@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -89,3 +90,12 @@ def test_digests(spark, sf0001, library):
         assert row.n_tokens == len(ids)
         assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
+
+
+def test_large_batches_are_handed_on_in_slices():
+    texts = pa.array(["a few words " * 100_000] * 12 + [None, ""])
+    ids = list(byte_bpe.encoded_slices(iter([texts]), byte_bpe.rank_file()))
+    decoded = list(byte_bpe.decoded_slices(iter([pa.concat_arrays(ids)]), byte_bpe.rank_file()))
+    for slices in (ids, decoded):
+        assert sum(map(len, slices)) == len(texts) and max(part.nbytes for part in slices) < 6_000_000
+    assert [x.decode() for part in decoded for x in part.to_pylist()] == [x or "" for x in texts.to_pylist()]
