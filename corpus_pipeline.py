@@ -15,6 +15,9 @@ from layerflow.llm import byte_bpe, simhash, source_mixing, suffix_dedup, toxici
 from layerflow.llm.staging import staged
 from layerflow.sources.tables import read_table
 
+# Repeated passages are cut out from this length on, which 50 words reach in most texts.
+PASSAGE_BYTES = 250
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = read_table(spark, sf_dir, "labels").where(~toxicity.held_out())
@@ -27,7 +30,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts lose their repeated passages; ``n_chars`` follows the new text."""
-    cut = suffix_dedup.remove_repeats(docs).withColumn("text", F.col("cut.text")).withColumn("n_chars", F.length("text").cast("long"))
+    cut = suffix_dedup.remove_repeats(docs, match=PASSAGE_BYTES).withColumn("text", F.col("cut.text")).withColumn("n_chars", F.length("text").cast("long"))
     return cut.select(docs.columns)
 
 

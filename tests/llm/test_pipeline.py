@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib.util
 import os
+import random
 
 
 def pipeline():
@@ -27,3 +28,15 @@ def test_stages_keep_the_columns(spark, odd_dir):
 
 def test_run(spark, sf0001):
     assert pipeline().run(spark, sf0001).columns[-1] == "token_ids"
+
+
+def test_repeated_passages_of_fifty_words_go(spark, odd_dir):
+    # Texts made up for the test: two that differ but for one passage.
+    rng = random.Random(5)
+    words = lambda n: " ".join("".join(rng.choice("aeioulmnrst") for _ in range(rng.randint(3, 7))) for _ in range(n))
+    passage, parts = words(51), [words(100) for _ in range(4)]
+    texts = [f"{parts[0]} {passage} {parts[1]}", f"{parts[2]} {passage} {parts[3]}", words(200)]
+    docs = spark.createDataFrame([(i, text, "en", "web", len(text)) for i, text in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    left = {r.doc_id: r for r in pipeline().without_repeated_passages(spark, docs, odd_dir).collect()}
+    assert [left[i].text for i in range(3)] == [parts[0] + parts[1], parts[2] + parts[3], texts[2]]
+    assert all(r.n_chars == len(r.text) for r in left.values())
