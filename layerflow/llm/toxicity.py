@@ -26,7 +26,8 @@ from layerflow.sources.tables import read_table
 TRAINING_DOCUMENTS = 4000
 TOXIC_FRAGMENTS = 60
 COMMON_FRAGMENTS = 1200
-FRAGMENT_LETTERS = (4, 5, 6, 7)
+# Long words are kept nearly whole: a match of seven letters saves hardly more than naming it costs.
+FRAGMENT_LETTERS = (4, 5, 6, 7, 8, 9, 10)
 WINDOW_BYTES = 48
 N_FEATURES = 5
 
@@ -43,7 +44,7 @@ class ToxicityModel:
 @lru_cache(maxsize=4)
 def compressors(toxic: bytes, ordinary: bytes) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor]:
     settings = zstandard.ZstdCompressionParameters(
-        compression_level=3, strategy=zstandard.STRATEGY_GREEDY, min_match=4, hash_log=13, chain_log=13, search_log=4, window_log=16,
+        compression_level=3, strategy=zstandard.STRATEGY_LAZY2, min_match=4, hash_log=13, chain_log=13, search_log=4, window_log=16,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_checksum=False, write_dict_id=False)
 
     def loaded(content: bytes) -> zstandard.ZstdCompressor:

@@ -24,6 +24,13 @@ def test_windows_cover_the_text():
         assert b"".join(toxicity.windows(data)) == data
 
 
+def test_long_words_are_learned_whole(spark):
+    # Made-up insult of ten letters among made-up ordinary sentences.
+    rows = [(f"you are a {'snarflings' if i % 2 else 'friend'} today", i % 2) for i in range(40)]
+    toxic, ordinary = toxicity.train_dictionaries(spark.createDataFrame(rows, "text string, toxic int"))
+    assert b" snarflings" in toxic and b" snarflings" not in ordinary
+
+
 def test_odd_rows(spark):
     # Made-up insults and ordinary sentences, to train on something small.
     rude, kind = "you are a blorgish snarfling today", "you are a friendly neighbour today"
