@@ -36,6 +36,8 @@ MOST_ROUNDS = 8
 BEAM = 160
 EXPANDED = 110
 ENTRY_NODES = 500
+# Groups of links compared before their pairs are handed on; each may give some 2,000 pairs.
+GROUPS_AT_ONCE = 100
 LINKS = "node long, other long, score double"
 
 
@@ -63,10 +65,17 @@ def pack(vectors: np.ndarray, added: np.ndarray) -> list[bytes]:
     return [v.tobytes() + a.tobytes() for v, a in zip(vectors.astype("<f4"), added.astype("<f8"), strict=True)]
 
 
-def unpack(rows: list[bytes]) -> Points:
-    if not rows:
-        return Points(np.zeros((0, 1), "f4"), np.zeros(0))
-    data = np.frombuffer(b"".join(rows), "u1").reshape(len(rows), -1)
+def packed_rows(column: pa.Array) -> np.ndarray:
+    """Packed points as one row of bytes each, read where they lie in the column."""
+    if not len(column):
+        return np.zeros((0, 12), "u1")
+    width = len(column[0].as_py())
+    _, offsets, data = column.cast(pa.binary()).buffers()
+    first = int(np.frombuffer(offsets, "<i4")[column.offset])
+    return np.frombuffer(data, "u1", width * len(column), first).reshape(-1, width)
+
+
+def unpack(data: np.ndarray) -> Points:
     return Points(np.ascontiguousarray(data[:, :-8]).view("<f4"), np.ascontiguousarray(data[:, -8:]).view("<f8")[:, 0])
 
 
@@ -116,12 +125,23 @@ def link_batch(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Rec
     return pa.RecordBatch.from_arrays([pa.array(columns[0].astype("i8")), pa.array(columns[1].astype("i8")), pa.array(columns[2].astype("f8"))], ["node", "other", "score"])
 
 
+def compared_groups(groups: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """Pairs found within each group of (other, point, radius, fresh), handed on every ``GROUPS_AT_ONCE`` groups."""
+    for at in range(0, len(groups), GROUPS_AT_ONCE):
+        some = groups.slice(at, GROUPS_AT_ONCE)
+        links, ends = some.flatten(), np.cumsum(some.value_lengths())
+        points = packed_rows(links.field("point"))
+        ids, radius, fresh = (links.field(name).to_numpy(zero_copy_only=False) for name in ("other", "radius", "fresh"))
+        parts = [slice(a, b) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+        yield link_batch([pairs_within(ids[p], unpack(points[p]), radius[p], most, fresh[p]) for p in parts])
+
+
 def first_links(points: DataFrame, neighbours: int) -> DataFrame:
     """Starting graph: sort nodes by random hyperplane codes and compare those that stand together."""
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = unpack(batch.column(1).to_pylist()).vectors
+            x = unpack(packed_rows(batch.column(1))).vectors
             for table in range(SORTED_TABLES):
                 planes = np.random.default_rng(table).standard_normal((x.shape[1], 16))
                 sides = x @ planes
@@ -130,7 +150,7 @@ def first_links(points: DataFrame, neighbours: int) -> DataFrame:
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, x = batch.column(0).to_numpy(), unpack(batch.column(1).to_pylist())
+            ids, x = batch.column(0).to_numpy(), unpack(packed_rows(batch.column(1)))
             blocks = [slice(at, at + BLOCK_NODES) for at in range(0, len(ids), BLOCK_NODES)]
             yield link_batch([pairs_within(ids[b], x[b], np.full(len(ids[b]), -2.0), neighbours) for b in blocks])
 
@@ -144,13 +164,7 @@ def neighbour_graph(points: DataFrame, neighbours: int = NEIGHBOURS) -> DataFram
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for group in batch.column(0):
-                rows = group.as_py()
-                x = unpack([r["point"] for r in rows])
-                ids, radius, fresh = (np.array([r[name] for r in rows]) for name in ("other", "radius", "fresh"))
-                found.append(pairs_within(ids, x, radius, neighbours, fresh))
-            yield link_batch(found)
+            yield from compared_groups(batch.column(0), neighbours)
 
     for turn in range(MOST_ROUNDS):
         order = [F.desc("fresh"), F.xxhash64(F.lit(turn), "node", "other")]
@@ -180,22 +194,25 @@ def search(points: DataFrame, graph: DataFrame, queries: DataFrame, beam: int =
     """
     entries = points.orderBy(F.xxhash64("node")).limit(ENTRY_NODES).collect()
     entry_ids = np.array([r.node for r in entries], "i8")
-    entry_points = unpack([bytes(r.point) for r in entries])
+    entry_points = unpack(packed_rows(pa.array([bytes(r.point) for r in entries], pa.binary())))
 
     def started(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                ids, scores = batch.column(0).to_numpy(), unpack(batch.column(1).to_pylist()).products(entry_points)
+                ids, scores = batch.column(0).to_numpy(), unpack(packed_rows(batch.column(1))).products(entry_points)
                 top = np.argsort(-scores, axis=1)[:, :5]
                 yield link_batch([(np.repeat(ids, top.shape[1]), entry_ids[top.ravel()], np.take_along_axis(scores, top, 1).ravel())])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for query, point, bound, near in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                scores = unpack([n["point"] for n in near]).products(unpack([point]))[:, 0]
+            asked, near, ends = packed_rows(batch.column(1)), batch.column(3).flatten(), np.cumsum(batch.column(3).value_lengths())
+            others, listed, start = near.field("other").to_numpy(), packed_rows(near.field("point")), 0
+            for i, (query, bound, end) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), ends.tolist(), strict=True)):
+                scores = unpack(listed[start:end]).products(unpack(asked[i : i + 1]))[:, 0]
                 kept = np.flatnonzero(scores > bound)
-                found.append((np.full(len(kept), query), np.array([n["other"] for n in near])[kept], scores[kept]))
+                found.append((np.full(len(kept), query), others[start:end][kept], scores[kept]))
+                start = end
             yield link_batch(found)
 
     if not entries:
