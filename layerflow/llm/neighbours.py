@@ -125,6 +125,29 @@ def link_batch(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Rec
     return pa.RecordBatch.from_arrays([pa.array(columns[0].astype("i8")), pa.array(columns[1].astype("i8")), pa.array(columns[2].astype("f8"))], ["node", "other", "score"])
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """Rows sorted by their first column as lists of the other columns, one list for each of its values.
+
+    A list may span batches; only the rows of the last value wait for the next batch.
+    """
+    waiting = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.concat_batches([waiting, batch]) if waiting else batch
+            keys = rows.column(0).to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            if len(starts) > 1:
+                yield listed(rows, starts)
+            waiting = rows.slice(int(starts[-1]))
+    if waiting:
+        yield listed(waiting, np.array([0, waiting.num_rows]))
+
+
+def listed(rows: pa.RecordBatch, bounds: np.ndarray) -> pa.Array:
+    links = pa.StructArray.from_arrays(rows.columns[1:], rows.schema.names[1:])
+    return pa.ListArray.from_arrays(pa.array(bounds.astype("i4")), links)
+
+
 def compared_groups(groups: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
     """Pairs found within each group of (other, point, radius, fresh), handed on every ``GROUPS_AT_ONCE`` groups."""
     for at in range(0, len(groups), GROUPS_AT_ONCE):
@@ -163,8 +186,8 @@ def neighbour_graph(points: DataFrame, neighbours: int = NEIGHBOURS) -> DataFram
     graph = staged(first_links(points, neighbours).withColumn("fresh", F.lit(True)), "neighbour-graph")
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from compared_groups(batch.column(0), neighbours)
+        for groups in whole_groups(batches):
+            yield from compared_groups(groups, neighbours)
 
     for turn in range(MOST_ROUNDS):
         order = [F.desc("fresh"), F.xxhash64(F.lit(turn), "node", "other")]
@@ -174,8 +197,11 @@ def neighbour_graph(points: DataFrame, neighbours: int = NEIGHBOURS) -> DataFram
         # A list that is not full yet takes any neighbour.
         radius = graph.groupBy("node").agg(F.when(F.count("*") >= neighbours, F.min("score")).otherwise(-2.0).alias("radius"))
         known = points.join(radius, "node", "left").select(F.col("node").alias("other"), "point", F.coalesce("radius", F.lit(-2.0)).alias("radius"))
-        groups = links.groupBy("node", "other").agg(F.max("fresh").alias("fresh")).join(known, "other").groupBy("node").agg(F.collect_list(F.struct("other", "point", "radius", "fresh")).alias("group"))
-        offers = groups.where(F.exists("group", lambda link: link["fresh"])).select("group").mapInArrow(joined, LINKS).withColumn("fresh", F.lit(True))
+        links = links.repartition("node").groupBy("node", "other").agg(F.max("fresh").alias("fresh"))
+        links = links.withColumn("_news", F.max("fresh").over(Window.partitionBy("node"))).where("_news").drop("_news")
+        # One row per link: a batch of rows is small, however many links a node has.
+        groups = links.join(known, "other").select("node", "other", "point", "radius", "fresh").repartition("node").sortWithinPartitions("node")
+        offers = groups.mapInArrow(joined, LINKS).withColumn("fresh", F.lit(True))
         # A link stays fresh until its node has compared it with its other links.
         met = ranked.select("node", "other", "score", (F.col("fresh") & (F.col("_rank") > JOINED_LINKS)).alias("fresh"))
         merged = met.union(offers).groupBy("node", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
@@ -205,20 +231,14 @@ def search(points: DataFrame, graph: DataFrame, queries: DataFrame, beam: int =
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            asked, near, ends = packed_rows(batch.column(1)), batch.column(3).flatten(), np.cumsum(batch.column(3).value_lengths())
-            others, listed, start = near.field("other").to_numpy(), packed_rows(near.field("point")), 0
-            for i, (query, bound, end) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), ends.tolist(), strict=True)):
-                scores = unpack(listed[start:end]).products(unpack(asked[i : i + 1]))[:, 0]
-                kept = np.flatnonzero(scores > bound)
-                found.append((np.full(len(kept), query), others[start:end][kept], scores[kept]))
-                start = end
-            yield link_batch(found)
+            asked, near = unpack(packed_rows(batch.column(1))), unpack(packed_rows(batch.column(4)))
+            scores = np.einsum("ij,ij->i", asked.vectors, near.vectors).astype("f8") + asked.added * near.added
+            kept = np.flatnonzero(scores > batch.column(2).to_numpy())
+            yield link_batch([(batch.column(0).to_numpy()[kept], batch.column(3).to_numpy()[kept], scores[kept])])
 
     if not entries:
         return queries.sparkSession.createDataFrame([], "query long, other long, score double")
     near = points.select(F.col("node").alias("other"), "point")
-    lists = staged(graph.join(near, "other").groupBy("node").agg(F.collect_list(F.struct("other", "point")).alias("near")), "neighbour-lists")
     own = queries.join(points.select(F.col("node").alias("query")), "query").select(F.col("query").alias("node"), F.col("query").alias("other"), F.lit(2.0).alias("score"))
     seen = staged(own.union(queries.mapInArrow(started, LINKS)).withColumn("done", F.lit(False)), "neighbour-beam")
     while True:
@@ -227,8 +247,12 @@ def search(points: DataFrame, graph: DataFrame, queries: DataFrame, beam: int =
         if front.isEmpty():
             return seen.select(F.col("node").alias("query"), "other", "score")
         bounds = seen.groupBy("node").agg(F.when(F.count("*") >= beam, F.min("score")).otherwise(-2.0).alias("bound"))
-        asking = queries.join(bounds.withColumnRenamed("node", "query"), "query")
-        offers = front.join(asking, "query").join(lists, "node").select("query", "point", "bound", "near").mapInArrow(scored, LINKS)
+        asking = queries.join(bounds.withColumnRenamed("node", "query"), "query").withColumnRenamed("point", "asked")
+        # Neighbours of several expanded nodes are looked at once, and those in the beam not again.
+        reached = front.join(graph.select("node", "other"), "node").select("query", "other").repartition("query").distinct()
+        unseen = reached.join(seen.select(F.col("node").alias("query"), "other"), ["query", "other"], "left_anti")
+        pairs = unseen.join(near, "other").join(asking, "query").select("query", "asked", "bound", "other", "point")
+        offers = pairs.mapInArrow(scored, LINKS)
         looked = ranked.select("node", "other", "score", (F.col("done") | (F.col("_rank") <= expanded)).alias("done"))
         merged = looked.union(offers.withColumn("done", F.lit(False))).groupBy("node", "other").agg(F.max("score").alias("score"), F.max("done").alias("done"))
         seen = staged(best(merged, beam).select("node", "other", "score", "done"), "neighbour-beam")
