@@ -231,12 +231,15 @@ class WordCache(dict):
         if ids is None:
             ids = np.asarray(self.encode(" " + rest), "<u4").tobytes()
         if len(rest) <= CACHE_WORD_CHARS:
-            if len(self) >= CACHE_WORDS // 2:
-                self.older = dict(self)
-                self.clear()
-            self[rest] = ids
+            self.remember(rest, ids)
         return ids
 
+    def remember(self, rest: str, ids: bytes) -> None:
+        if len(self) >= CACHE_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
+        self[rest] = ids
+
     def text_ids(self, text: str) -> bytes:
         """Ids of a whole text.
 

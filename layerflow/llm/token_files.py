@@ -21,13 +21,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from layerflow.llm.byte_bpe import WordCache
+from layerflow.llm.byte_bpe import CACHE_WORD_CHARS, WordCache
 from layerflow.session import new_work_dir
 from layerflow.sources.tables import read_table
 
 BLOCK_IDS = 4096
 # Ids gathered before a row of the file is written; a longer document makes a longer row.
 ROW_IDS = 4_000_000
+# Texts whose new words are gathered, and new words that are encoded in one call; longer calls take more time a word.
+TEXTS_AT_ONCE = 200
+WORDS_AT_ONCE = 50
 END_ID = 2
 SCALE = 12
 REFRESH = 256
@@ -222,6 +225,30 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+class LibraryWords(WordCache):
+    """Words encoded by the tokenizers library, many new ones in one call: a call for each takes several times as long."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+        vocabulary = tokenizer.get_vocab()
+        self.starts_word = np.zeros(max(vocabulary.values()) + 1, "?")
+        # The byte-level alphabet writes a space as this letter.
+        self.starts_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+
+    def learn(self, texts: list[str | None]) -> None:
+        """Remember the ids of all words in ``texts`` that aren't known yet."""
+        seen = set().union(*(text.split(" ")[1:] for text in texts if text))
+        new = [word for word in seen if word not in self and word not in self.older and 0 < len(word) <= CACHE_WORD_CHARS and not word[0].isspace()]
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            some = new[at : at + WORDS_AT_ONCE]
+            ids = np.array(self.encode(" " + " ".join(some)), "<u4")
+            starts = np.flatnonzero(self.starts_word[ids])
+            if len(starts) == len(some):
+                data, bounds = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+                for word, start, end in zip(some, bounds, bounds[1:], strict=False):
+                    self.remember(word, data[start:end])
+
+
 def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, key: str = "doc_id", text: str = "text", end_id: int = END_ID) -> None:
     """Encode whole texts in ascending key order and write them under ``folder``.
 
@@ -231,8 +258,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, ke
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        cache = WordCache(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
+        cache = LibraryWords(load_tokenizer(tokenizer_path))
         part, row, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
         keys, sizes, ids, held = [], [], [], 0
 
@@ -242,9 +268,11 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, ke
                        pa.array([sizes], pa.list_(pa.int64())), pa.array([packed], pa.binary())]
             return pa.RecordBatch.from_arrays(columns, ["part", "row", "keys", "sizes", "payload"])
 
-        for batch in batches:
-            for one, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids.append((cache.text_ids(value.as_py()) if value.as_py() else b"") + end)
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
+            texts = batch.column(1).to_pylist()
+            cache.learn(texts)
+            for one, text in zip(batch.column(0).to_pylist(), texts, strict=True):
+                ids.append((cache.text_ids(text) if text else b"") + end)
                 keys.append(one)
                 sizes.append(len(ids[-1]) // 4)
                 held += sizes[-1]

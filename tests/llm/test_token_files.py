@@ -72,3 +72,15 @@ def test_document_table(spark, sf0001):
         ids = np.array([*library.encode(doc.text or "", add_special_tokens=False).ids, 2], "<u4")
         assert (found[doc.doc_id].start, found[doc.doc_id].n_tokens, found[doc.doc_id].ids_crc32) == (at, len(ids), zlib.crc32(ids.tobytes()))
         at += len(ids)
+
+
+def test_new_words_are_encoded_together():
+    tokenizer = token_files.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["two words it's 12% <|endoftext|> end", None, "", " lead  double \t tab\n line\n\n next\u00a0wide \u3000 x ", "\u0120 caf\u00e9\u0120 \U0001f642 a\u0120b \x1c \x85 y\x1c z", "w" * 99 + " tail"]
+    words, calls = token_files.LibraryWords(tokenizer), []
+    encode = words.encode
+    words.encode = lambda text: calls.append(text) or encode(text)
+    words.learn(texts)
+    assert len(calls) == 1 and {"words", "line\n\n", "a\u0120b"} <= set(words)
+    for text in filter(None, texts):
+        assert words.text_ids(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
