@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -84,3 +85,32 @@ def test_new_words_are_encoded_together():
     assert len(calls) == 1 and {"words", "line\n\n", "a\u0120b"} <= set(words)
     for text in filter(None, texts):
         assert words.text_ids(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_words_are_looked_up_per_batch(monkeypatch):
+    monkeypatch.setattr("layerflow.llm.byte_bpe.CACHE_WORDS", 6)  # so small that words are forgotten on the way
+    tokenizer = token_files.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    words = token_files.LibraryWords(tokenizer)
+    texts = ["one two three, two one\nfour five six", None, "", " one", "two  one", "it's 12% 　 x ", "one", "seven eight nine ten one " + "w" * 99, "é Ġ \U0001f642 two"]
+    for some in (texts, texts[::-1], [None, ""], ["a  b"], []):
+        expected = [np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() for text in some]
+        assert words.all_ids(pa.array(some, pa.string())) == expected
+
+
+def test_ids_stay_in_place_when_read(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "one text"), (2, "another")], "doc_id long, text string")
+    token_files.write_token_files(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), f"{tmp_path}/files")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = token_files.read_token_files(spark, f"{tmp_path}/files")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_damaged_frequencies_are_noticed():
+    packed = bytearray(token_files.pack(np.arange(3000, dtype="<u4") % 700))
+    packed[16 + 8 * 3 + 5] ^= 1  # made-up damage behind the index of three blocks
+    with pytest.raises(ValueError, match="damaged"):
+        token_files.unpack(bytes(packed))
