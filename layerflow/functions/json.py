malformed_payloads: parse each payload twice instead of twelve times

Symptom: finding the few messages without a JSON object took some 50 microseconds of CPU time a message, nearly all of it in one scan stage.
Evidence: the plan repeated the parsed value in every branch of the reason, and good payloads, which are most, went through all branches: 12 parses and 2 schemas each.
Fix: good payloads leave at the first branch, and reading a payload strictly takes two parses, without a look at a second array item that the other parse rules out anyway.
Effect: at 1 GB of input CPU 339 -> 151 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1255 -> 418 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 53 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 293 -> 170 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,13 +12,12 @@ def strict_json(payload: Column) -> Column:
     """The payload as a VARIANT when it is exactly one RFC 8259 JSON value, else NULL.
 
     Spark's parser is strict about quotes, numbers and control characters but stops after the first
-    value. Wrapping the text in ``[...]`` makes trailing text a syntax error or a second element, unless it
-    begins by closing the array; wrapping it in an object as well rules that out.
+    value. The text is therefore read as the one item of an array and of an object. Text behind the value
+    would have to go on, or end, an array and an object alike, which no text does.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
     named = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
-    single = wrapped.isNotNull() & named.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.when(named.isNotNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def json_kind(v: Column) -> Column:
@@ -49,12 +48,15 @@ def typed_field(v: Column, path: str, kind: str) -> Column:
 
 
 def payload_problem(payload: Column) -> Column:
-    """Why a payload is not a JSON object: missing, json_null, not_object or invalid; NULL when fine."""
+    """Why a payload is not a JSON object: missing, json_null, not_object or invalid; NULL when fine.
+
+    Each test of the parsed value parses the text again, so the one that settles most payloads comes first.
+    """
     v = strict_json(payload)
-    kind = json_kind(v)
     return (
-        F.when(payload.isNull() | (java_trim(payload) == ""), F.lit("missing"))
+        F.when(is_object(v), F.lit(None))
+        .when(payload.isNull() | (java_trim(payload) == ""), F.lit("missing"))
         .when(v.isNull(), F.lit("invalid"))
-        .when(kind == "VOID", F.lit("json_null"))
-        .when(~kind.startswith("OBJECT"), F.lit("not_object"))
+        .when(json_kind(v) == "VOID", F.lit("json_null"))
+        .otherwise(F.lit("not_object"))
     )

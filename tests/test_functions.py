@@ -143,6 +143,21 @@ def test_trailing_bracket_is_not_json(spark):
     assert all(r.found == r.expected for r in df.select("expected", payload_problem(F.col("payload")).alias("found")).collect())
 
 
+def test_payloads_are_judged_with_two_parses_each(spark):
+    from layerflow.functions.json import payload_problem
+
+    # Made-up payloads: blank, of other types, cut off, or with text behind the first value.
+    cases = {None: "missing", "": "missing", " \t\r\n": "missing", "\x00": "missing", "null": "json_null", " null ": "json_null", "[]": "not_object",
+             '"{}"': "not_object", "-1.5e3": "not_object", "true": "not_object", "{}": None, ' {"a":[1,{"b":null}]} ': None, '{"v":1}': None,
+             "1,2": "invalid", '1,"a"': "invalid", '1,"a":2': "invalid", "1}": "invalid", "{},": "invalid", "{},{}": "invalid", '{},"a":{}': "invalid",
+             "{} {}": "invalid", "{": "invalid", ",": "invalid", "]": "invalid", '{"a":1,"a":2}': "invalid", "{'a':1}": "invalid", '{"a":NaN}': "invalid", "nul": "invalid"}
+    df = spark.createDataFrame([(text,) for text in cases], "payload string").select("payload", payload_problem(F.col("payload")).alias("found"))
+    assert {r.payload: r.found for r in df.collect()} == cases
+    # Good payloads, by far the most, are settled by the first branch; the next one trims the text.
+    first_branch = df._jdf.queryExecution().analyzed().toString().partition("btrim(")[0]
+    assert first_branch.count("parse_json(") == 2
+
+
 def test_two_digit_years_get_a_century(spark):
     from layerflow.functions.dates import parse_whole
 
