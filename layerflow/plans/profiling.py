@@ -24,14 +24,18 @@ def _columns(spark: SparkSession, data_dir: str, catalog: Catalog | None = None)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed column: records, blanks, null words, exact distinct values and length range."""
-    cols = _columns(spark, data_dir)
-    t = java_trim(F.col("value"))
-    return cols.groupBy(OBJECT, "column_name", "position").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(t == "").alias("blanks"),
-        F.count_if(F.lower(t).isin(*NULL_WORDS)).alias("null_words"),
-        F.count_distinct("value").alias("distinct_values"),
+    """Per feed column: records, blanks, null words, exact distinct values and length range.
+
+    Equal values are counted first, so each different one is looked at once and goes through the shuffle with one count.
+    """
+    column = (OBJECT, "column_name", "position")
+    values = _columns(spark, data_dir).groupBy(*column, "value").agg(F.count(F.lit(1)).alias("records"))
+    t, records = java_trim(F.col("value")), F.col("records")
+    return values.groupBy(*column).agg(
+        F.sum(records).alias("records"),
+        F.sum(F.when(t == "", records).otherwise(0)).alias("blanks"),
+        F.sum(F.when(F.lower(t).isin(*NULL_WORDS), records).otherwise(0)).alias("null_words"),
+        F.count("value").alias("distinct_values"),
         F.min(F.length("value")).cast("int").alias("min_len"),
         F.max(F.length("value")).cast("int").alias("max_len"),
     )

@@ -9,10 +9,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from layerflow.plans import profiling
 from layerflow.plans.profiling import date_pattern_conformance, dq_error_rate_daily, dq_error_summary
 from layerflow.plans.refined import top_merchants_monthly
 from tests import bruteforce
 from tests.conftest import data_root
+from tests.test_layers_golden import CONFIG_SCHEMA
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -143,3 +145,20 @@ def test_infer_column_types(spark, raw):
             want[(o, col)] = (kind, len(vs), bad)
     got = {(r.object_name, r.column_name): (r.inferred, r.values, r.nonconforming) for r in infer_column_types(spark, d).collect()}
     assert got == want
+
+
+def test_repeated_values_are_profiled_once(spark, tmp_path):
+    config = ("a", ",", 0, "ALL", "RAW", None, None, None, None, None, None)
+    # Made-up lines: repeated and missing ones, blanks, null words, characters of two code units, and a header to leave out.
+    lines = ["id,name", None, "1,Null", "1,Null", "2,  ", "2,", "2,\U0001f600x", "3, n/a "]
+    tables = {
+        "feed_config": ([config], CONFIG_SCHEMA), "source_mappings": ([("a", "id|id,name|name")], "object_name string, tag_mapping string"),
+        "quality_rules": ([], "obj_nm string, dq_checks string, date_fmt_columns string"), "derivation_rules": ([], "obj_nm string, dt_list string"),
+        "landing_lines": ([("a", "f", i, line) for i, line in enumerate(lines)], "object_name string, file_path string, line_no bigint, value string")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    profile = profiling.column_profile(spark, str(tmp_path))
+    assert {tuple(r) for r in profile.collect()} == {("a", "id", 1, 6, 0, 0, 3, 1, 1), ("a", "name", 2, 6, 2, 3, 5, 0, 5)}
+    # Texts go through the shuffle with their number only.
+    by_value = [line for line in profile._jdf.queryExecution().sparkPlan().toString().splitlines() if "Aggregate(keys" in line][-1]
+    assert "functions=[partial_count(1)]" in by_value
